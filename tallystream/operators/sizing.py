@@ -1,0 +1,25 @@
+"""Size checks that decide when a small side may be broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is shipped whole to every executor.
+# Stop lists and course catalogues are far below this; anything larger is
+# joined with a shuffle, where adaptive execution can still pick a broadcast
+# from measured sizes at run time.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
+
+    The count stops early: it reads at most ``max_rows + 1`` rows.  ``df`` must
+    be a batch DataFrame (the static side of a join).
+    """
+    if df.isStreaming:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
