@@ -102,3 +102,77 @@ def publish_json_events(spark: SparkSession, tables_dir: str, topic: str = "arti
 def edit_feed_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The publishing job fed by the replayed edit notices instead of a live chat feed."""
     return publish_json_events(spark, tables_dir, topic="encyclo-edits-out")
+
+
+# DuckDB restatements of the queries above, over views named after the tables.
+# Payloads parsed field by field; a field of another JSON type, or a payload
+# that is not a JSON object, gives null.
+PARSED_EDITS_SQL = r"""
+WITH payloads AS (
+  SELECT CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j
+  FROM (SELECT decode(value) AS v FROM edit_feed)
+), parsed AS (
+  SELECT
+    CASE WHEN json_type(j, '$.botEdit') = 'BOOLEAN' THEN CAST(json_extract(j, '$.botEdit') AS BOOLEAN) END AS botEdit,
+    CASE WHEN json_type(j, '$.byteDiff') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.byteDiff') AS BIGINT) END AS byteDiff,
+    CASE WHEN json_type(j, '$.channel') = 'VARCHAR' THEN json_extract_string(j, '$.channel') END AS channel,
+    CASE WHEN json_type(j, '$.diffUrl') = 'VARCHAR' THEN json_extract_string(j, '$.diffUrl') END AS diffUrl,
+    CASE WHEN json_type(j, '$.minor') = 'BOOLEAN' THEN CAST(json_extract(j, '$.minor') AS BOOLEAN) END AS minor,
+    CASE WHEN json_type(j, '$.special') = 'BOOLEAN' THEN CAST(json_extract(j, '$.special') AS BOOLEAN) END AS special,
+    CASE WHEN json_type(j, '$.state') = 'ARRAY' THEN CAST(json_extract(j, '$.state') AS VARCHAR[]) END AS state,
+    CASE WHEN json_type(j, '$.summary') = 'VARCHAR' THEN json_extract_string(j, '$.summary') END AS summary,
+    CASE WHEN json_type(j, '$.talk') = 'BOOLEAN' THEN CAST(json_extract(j, '$.talk') AS BOOLEAN) END AS talk,
+    CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.timestamp') AS BIGINT) END AS "timestamp",
+    CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN json_extract_string(j, '$.title') END AS title,
+    CASE WHEN json_type(j, '$.unPatrolled') = 'BOOLEAN' THEN CAST(json_extract(j, '$.unPatrolled') AS BOOLEAN) END AS unPatrolled,
+    CASE WHEN json_type(j, '$.user') = 'VARCHAR' THEN json_extract_string(j, '$.user') END AS "user"
+  FROM payloads
+)
+"""
+
+PARSE_EDIT_EVENTS_SQL = PARSED_EDITS_SQL + "SELECT * FROM parsed"
+
+FILTER_ARTICLE_EDITS_SQL = PARSED_EDITS_SQL + "SELECT * FROM parsed WHERE title IS NOT NULL AND NOT contains(title, ':')"
+
+WITH_EVENT_TIME_SQL = PARSED_EDITS_SQL + """
+SELECT title, "user", byteDiff, "timestamp", make_timestamptz("timestamp" * 1000) AS event_time FROM parsed
+"""
+
+# Signed byte sums of article edits per epoch-aligned minute and key.
+EDIT_BYTES_BY_TITLE_SQL = PARSED_EDITS_SQL + """
+SELECT to_timestamp(("timestamp" // 60000) * 60) AS window_start,
+       to_timestamp(("timestamp" // 60000 + 1) * 60) AS window_end,
+       title, CAST(sum(byteDiff) AS BIGINT) AS byte_diff
+FROM parsed
+WHERE title IS NOT NULL AND NOT contains(title, ':') AND byteDiff IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY ALL
+"""
+
+EDIT_BYTES_BY_USER_SQL = PARSED_EDITS_SQL + """
+SELECT to_timestamp(("timestamp" // 60000) * 60) AS window_start,
+       to_timestamp(("timestamp" // 60000 + 1) * 60) AS window_end,
+       "user", CAST(sum(byteDiff) AS BIGINT) AS byte_diff
+FROM parsed
+WHERE title IS NOT NULL AND NOT contains(title, ':') AND "user" IS NOT NULL
+  AND byteDiff IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY ALL
+"""
+
+EDITS_BY_MAGNITUDE_SQL = f"""
+SELECT * FROM ({EDIT_BYTES_BY_TITLE_SQL}) totals
+ORDER BY abs(byte_diff) DESC, window_start, title
+"""
+
+# Closed minutes only: the window ends at least 30 s before the latest kept event.
+FINALIZED_EDIT_BYTES_SQL = PARSED_EDITS_SQL + """, kept AS (
+  SELECT title, byteDiff, "timestamp" FROM parsed
+  WHERE title IS NOT NULL AND NOT contains(title, ':') AND byteDiff IS NOT NULL AND "timestamp" IS NOT NULL
+), totals AS (
+  SELECT to_timestamp(("timestamp" // 60000) * 60) AS window_start,
+         to_timestamp(("timestamp" // 60000 + 1) * 60) AS window_end,
+         title, CAST(sum(byteDiff) AS BIGINT) AS byte_diff
+  FROM kept GROUP BY ALL
+)
+SELECT * FROM totals
+WHERE window_end <= (SELECT make_timestamptz(max("timestamp") * 1000) FROM kept) - INTERVAL 30 SECOND
+"""

@@ -61,3 +61,63 @@ def student_percentage_lookup(spark: SparkSession, tables_dir: str) -> DataFrame
     student = results.agg(F.min("student_id")).first()[0]
     report = exams.pass_percentage(_joined(spark, tables_dir))
     return ordering.lookup_by_key(report, "student_id", student)
+
+
+# DuckDB restatements of the queries above, over views named after the tables.
+# Each result joined to every course row of its id; dates read day-first.
+JOINED_RESULTS_SQL = r"""
+WITH joined AS (
+  SELECT r.student_id, r.student_name, r.course_id,
+         CAST(try_strptime(trim(r.exam_date), '%d/%m/%Y') AS DATE) AS exam_date,
+         r.exam_points, c.course_name, c.mark_max, c.mark_min
+  FROM exam_results r JOIN courses c ON r.course_id = c.course_id
+)
+"""
+
+JOIN_RESULTS_COURSES_SQL = JOINED_RESULTS_SQL + "SELECT * FROM joined"
+
+STUDENT_PASS_FLAGS_SQL = JOINED_RESULTS_SQL + """
+SELECT student_id, bool_and(coalesce(exam_points > mark_min, false)) AS passed
+FROM joined WHERE student_id IS NOT NULL GROUP BY student_id
+"""
+
+STUDENT_TOTALS_SQL = JOINED_RESULTS_SQL + """
+SELECT student_id, CAST(sum(exam_points) AS DOUBLE) AS exam_points,
+       CAST(sum(mark_max) AS DOUBLE) AS max_marks
+FROM joined WHERE student_id IS NOT NULL GROUP BY student_id
+"""
+
+STUDENT_PERCENTAGES_SQL = JOINED_RESULTS_SQL + """
+SELECT student_id, CAST(sum(exam_points) AS DOUBLE) AS exam_points,
+       CAST(sum(mark_max) AS DOUBLE) AS max_marks,
+       CASE WHEN sum(mark_max) = 0 THEN NULL
+            ELSE CAST(sum(exam_points) AS DOUBLE) / CAST(sum(mark_max) AS DOUBLE) * 100 END AS percentage
+FROM joined WHERE student_id IS NOT NULL GROUP BY student_id
+"""
+
+PASS_REPORT_SQL = JOINED_RESULTS_SQL + """
+SELECT student_id, CAST(sum(exam_points) AS DOUBLE) AS exam_points,
+       CAST(sum(mark_max) AS DOUBLE) AS max_marks,
+       CASE WHEN sum(mark_max) = 0 THEN NULL
+            ELSE CAST(sum(exam_points) AS DOUBLE) / CAST(sum(mark_max) AS DOUBLE) * 100 END AS percentage
+FROM joined WHERE student_id IS NOT NULL
+GROUP BY student_id
+HAVING bool_and(coalesce(exam_points > mark_min, false))
+ORDER BY student_id
+"""
+
+PASSING_STUDENT_EXAMS_SQL = JOINED_RESULTS_SQL + """
+SELECT * FROM joined
+WHERE student_id IN (SELECT student_id FROM joined WHERE student_id IS NOT NULL
+                     GROUP BY student_id HAVING bool_and(coalesce(exam_points > mark_min, false)))
+"""
+
+FAILED_STUDENT_COURSES_SQL = JOINED_RESULTS_SQL + """
+SELECT student_id, student_name, course_name FROM joined
+WHERE student_id IS NOT NULL AND NOT coalesce(exam_points > mark_min, false)
+"""
+
+STUDENT_PERCENTAGE_LOOKUP_SQL = f"""
+SELECT * FROM ({PASS_REPORT_SQL}) report
+WHERE student_id = (SELECT min(student_id) FROM exam_results)
+"""

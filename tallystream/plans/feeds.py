@@ -109,3 +109,70 @@ def read_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_topic_archive(spark, tables_dir, "subscribePattern", ALL_TOPICS,
                                  file_glob="*_feed.parquet")
     return appended_result(spark, records, "topic-replay").select(*TOPIC_RECORD.fieldNames())
+
+
+# DuckDB restatements of the queries above, over views named after the tables.
+# Messages: payload decoded as UTF-8, record time in epoch microseconds.
+MESSAGES_SQL = r"""
+WITH messages AS (
+  SELECT decode(value) AS value, "timestamp" AS ts, epoch_us("timestamp") AS us FROM word_feed
+)
+"""
+
+DECODED_MESSAGES_SQL = MESSAGES_SQL + 'SELECT value, ts AS "timestamp" FROM messages'
+
+# Every space-split piece per word and epoch-aligned minute.
+MINUTE_WORD_COUNTS_SQL = MESSAGES_SQL + r""", counts AS (
+  SELECT word, to_timestamp(m * 60) AS window_start, to_timestamp((m + 1) * 60) AS window_end, count(*) AS wc
+  FROM (SELECT unnest(string_split(value, ' ')) AS word, us // 60000000 AS m FROM messages WHERE value IS NOT NULL)
+  GROUP BY ALL
+)
+"""
+
+TUMBLING_WORD_COUNTS_SQL = MINUTE_WORD_COUNTS_SQL + "SELECT * FROM counts"
+
+# Closed minutes only: the window ends at least 30 s before the latest record.
+FINALIZED_WORD_COUNTS_SQL = MINUTE_WORD_COUNTS_SQL + """
+SELECT * FROM counts
+WHERE window_end <= (SELECT max(ts) FROM messages) - INTERVAL 30 SECOND
+"""
+
+FINALIZED_WORD_COUNTS_JSON_SQL = MINUTE_WORD_COUNTS_SQL + """
+SELECT word, {'start': window_start, 'end': window_end} AS win, wc FROM counts
+WHERE window_end <= (SELECT max(ts) FROM messages) - INTERVAL 30 SECOND
+"""
+
+# Normalized words less stop words in both 4-hour windows (2-hour slide) that hold their time.
+SLIDING_COUNTS_SQL = MESSAGES_SQL + r""", raw AS (
+  SELECT unnest(CASE WHEN value <> '' AND regexp_replace(value, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
+                     ELSE regexp_split_to_array(regexp_replace(value, '[ \t\n\x0B\f\r]+$', ''),
+                                                '[ \t\n\x0B\f\r]') END) AS word, us
+  FROM messages WHERE value IS NOT NULL
+), normalized AS (
+  SELECT regexp_replace(lower(replace(regexp_replace(regexp_replace(word, '^,?\.?', ''), '\.?,?$', ''),
+                                      'İ', 'i' || chr(775))),
+                        '([\pL\pM])σ([^\pL\pM]|$)', '\1ς\2', 'g') AS word, us
+  FROM raw
+), kept AS (
+  SELECT word, us // 7200000000 AS slot FROM normalized
+  WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+), counts AS (
+  SELECT word, slot + k AS end_slot, count(*) AS count
+  FROM kept, (VALUES (1), (2)) AS ks(k)
+  GROUP BY ALL
+)
+"""
+
+SLIDING_WORD_COUNTS_SQL = SLIDING_COUNTS_SQL + """
+SELECT word, to_timestamp((end_slot - 2) * 7200) AS window_start, to_timestamp(end_slot * 7200) AS window_end,
+       count FROM counts
+"""
+
+SLIDING_WORD_COUNTS_WITH_ZEROS_SQL = SLIDING_COUNTS_SQL + """, grid AS (
+  SELECT word, unnest(generate_series(min(end_slot), (SELECT max(end_slot) FROM counts))) AS end_slot
+  FROM counts GROUP BY word
+)
+SELECT g.word, to_timestamp((g.end_slot - 2) * 7200) AS window_start, to_timestamp(g.end_slot * 7200) AS window_end,
+       coalesce(c.count, 0) AS count
+FROM grid g LEFT JOIN counts c ON g.word = c.word AND g.end_slot = c.end_slot
+"""

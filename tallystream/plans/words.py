@@ -96,3 +96,76 @@ def write_counts_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_dir(spark, "counts-text")
     save_counts_text(words.word_count(text_lines(spark, tables_dir)), path)
     return read_counts_text(spark, path)
+
+
+# DuckDB restatements of the queries above, over views named after the tables.
+# Lines of every landed file: byte-order mark and final terminator dropped, empty files give none.
+TEXT_LINES_SQL = r"""
+WITH files AS (
+  SELECT path, regexp_replace(content, '^\x{FEFF}', '') AS body FROM text_files
+), lines AS (
+  SELECT path, unnest(regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS value
+  FROM files WHERE body <> ''
+)
+"""
+
+# Space-split tokens; a multi-piece line loses its trailing empty pieces.
+SPACE_TOKENS_SQL = TEXT_LINES_SQL + r""", tokens AS (
+  SELECT unnest(CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM lines
+)
+"""
+
+TOKENIZE_SQL = SPACE_TOKENS_SQL + "SELECT word FROM tokens"
+
+TOKENIZE_KEEP_TRAILING_SQL = TEXT_LINES_SQL + "SELECT unnest(string_split(value, ' ')) AS word FROM lines"
+
+TRIM_TOKENS_SQL = SPACE_TOKENS_SQL + r"""
+SELECT regexp_replace(word, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS word FROM tokens
+"""
+
+# Whitespace-split tokens, one edge comma and period stripped, lower-cased with
+# the root-locale mappings of dotted capital I and word-final sigma spelled out.
+NORMALIZED_TOKENS_SQL = TEXT_LINES_SQL + r""", raw AS (
+  SELECT unnest(CASE WHEN value <> '' AND regexp_replace(value, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
+                     ELSE regexp_split_to_array(regexp_replace(value, '[ \t\n\x0B\f\r]+$', ''),
+                                                '[ \t\n\x0B\f\r]') END) AS word
+  FROM lines
+), stripped AS (
+  SELECT regexp_replace(regexp_replace(word, '^,?\.?', ''), '\.?,?$', '') AS word FROM raw
+), normalized AS (
+  SELECT regexp_replace(lower(replace(word, 'İ', 'i' || chr(775))),
+                        '([\pL\pM])σ([^\pL\pM]|$)', '\1ς\2', 'g') AS word
+  FROM stripped
+)
+"""
+
+NORMALIZE_TOKENS_SQL = NORMALIZED_TOKENS_SQL + "SELECT word FROM normalized"
+
+REMOVE_STOP_WORDS_SQL = NORMALIZED_TOKENS_SQL + """
+SELECT word FROM normalized
+WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+"""
+
+WORD_COUNT_SQL = SPACE_TOKENS_SQL + "SELECT word, count(*) AS count FROM tokens GROUP BY word ORDER BY word"
+
+WORD_COUNT_TRIMMED_SQL = SPACE_TOKENS_SQL + r"""
+SELECT regexp_replace(word, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS word, count(*) AS count
+FROM tokens GROUP BY 1 ORDER BY 1
+"""
+
+WORD_COUNT_KEEP_TRAILING_SQL = TEXT_LINES_SQL + """
+SELECT word, count(*) AS wc FROM (SELECT unnest(string_split(value, ' ')) AS word FROM lines)
+GROUP BY word ORDER BY word
+"""
+
+WORD_COUNT_NORMALIZED_SQL = NORMALIZED_TOKENS_SQL + """
+SELECT word, count(*) AS count FROM normalized
+WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+GROUP BY word ORDER BY word
+"""
+
+WORD_COUNT_LOOKUP_SQL = SPACE_TOKENS_SQL + """
+SELECT word, count(*) AS count FROM tokens WHERE word = 'the' GROUP BY word
+"""
