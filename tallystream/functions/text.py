@@ -6,6 +6,8 @@ and are usable on batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,14 +50,32 @@ def split_keep_trailing(line: Column | str, delim: str = " ") -> Column:
     return F.split(_col(line), delim, -1)
 
 
+# A delimiter pattern that always matches exactly one character: one literal
+# character, one escaped character, or one bracketed character class.
+_ONE_CHARACTER = re.compile(r"^(?:[^\\.\[\]()*+?{}|^$]|\\.|\[(?:[^\]\\]|\\.)+\])$")
+
+
+def matches_one_character(delim: str) -> bool:
+    """True when the regular expression ``delim`` can only match a single character."""
+    return bool(_ONE_CHARACTER.match(delim)) and delim not in ("\\b", "\\B", "\\A", "\\z", "\\Z", "\\G")
+
+
 def split_drop_trailing(line: Column | str, delim: str = " ") -> Column:
     """Split at every match of ``delim``; with more than one piece, drop trailing empty pieces.
 
     This is the classic JVM string-split rule: an empty line gives one empty
     token, a line made only of delimiters gives none, and leading or inner
-    empty pieces stay.
+    empty pieces stay.  For a delimiter that matches one character at a time,
+    the trailing run of delimiters is cut off before splitting, which yields
+    the same pieces with plain string expressions; other patterns locate the
+    last non-empty piece after splitting.
     """
-    parts = split_keep_trailing(line, delim)
+    text = _col(line)
+    if matches_one_character(delim):
+        body = F.regexp_replace(text, f"(?:{delim})+\\z", "")
+        return (F.when((body == "") & (text != ""), F.array().cast("array<string>"))
+                .otherwise(F.split(body, delim, -1)))
+    parts = split_keep_trailing(text, delim)
     n = F.size(parts)
     # 1-based position, counted from the end, of the last non-empty piece; 0 if none.
     from_end = F.array_position(F.reverse(F.transform(parts, lambda p: p != "")), True)
@@ -81,10 +101,14 @@ def lower_root(text: Column | str) -> Column:
     return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
+# One leading comma, then one leading period; then one trailing comma, then
+# one trailing period.  The lazy middle group keeps everything else.
+_EDGE_PUNCTUATION = r"(?s)^,?\.?(.*?)\.?,?\z"
+
+
 def strip_edge_punctuation(token: Column | str) -> Column:
     """Remove, in this order, one leading comma, one leading period, one trailing comma and one trailing period."""
-    without_prefix = F.regexp_replace(_col(token), r"^,?\.?", "")
-    return F.regexp_replace(without_prefix, r"\.?,?\z", "")
+    return F.regexp_extract(_col(token), _EDGE_PUNCTUATION, 1)
 
 
 def normalize_token(token: Column | str) -> Column:

@@ -23,3 +23,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over every task slot when the input yields fewer partitions than slots.
+
+    A table stored as one row group is read by a single task, so CPU-heavy
+    steps after it (tokenizing whole texts, parsing JSON) would run on one
+    core.  Inputs that already have at least one partition per slot are left
+    alone, so large inputs never pay for the extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

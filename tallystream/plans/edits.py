@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import edits
+from tallystream.operators.sizing import spread_small_input
 from tallystream.session import scratch_dir
 from tallystream.sources.tables import load_table
 from tallystream.sources.topics import read_topic_archive
@@ -23,7 +24,7 @@ ALL_TOPICS = ".*"
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return edits.parse_edit_events(load_table(spark, tables_dir, EDIT_FEED))
+    return edits.parse_edit_events(spread_small_input(load_table(spark, tables_dir, EDIT_FEED)))
 
 
 def _edit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

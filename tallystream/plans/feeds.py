@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import edits, windows
+from tallystream.operators.sizing import spread_small_input
 from tallystream.schemas import TOPIC_RECORD
 from tallystream.session import scratch_dir
 from tallystream.sinks.streams import stream_to_json as save_stream_json
@@ -30,7 +31,7 @@ def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return edits.decode_messages(load_table(spark, tables_dir, WORD_FEED))
+    return edits.decode_messages(spread_small_input(load_table(spark, tables_dir, WORD_FEED)))
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

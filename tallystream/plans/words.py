@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import ordering, words
+from tallystream.operators.sizing import spread_small_input
 from tallystream.session import scratch_dir
 from tallystream.sinks.files import write_counts_csv as save_counts_csv
 from tallystream.sinks.files import write_counts_text as save_counts_text
@@ -20,7 +21,7 @@ from tallystream.sources.tables import load_table
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of every landed file, with its path."""
     files = load_table(spark, tables_dir, "text_files").select("path", "content")
-    return words.lines_from_texts(files)
+    return words.lines_from_texts(spread_small_input(files))
 
 
 def stop_list(spark: SparkSession, tables_dir: str) -> DataFrame:
