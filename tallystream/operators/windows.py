@@ -53,8 +53,8 @@ def sliding_word_counts(messages: DataFrame, stop_words: DataFrame | Iterable[st
 
     A token counts in every window that contains its time.
     """
-    raw = messages.select(F.explode(split_drop_trailing(value, WHITESPACE)).alias("word"), F.col(time))
-    tokens = remove_stop_words(raw.select(normalize_token("word").alias("word"), F.col(time)), stop_words)
+    normalized = F.transform(split_drop_trailing(value, WHITESPACE), normalize_token)
+    tokens = remove_stop_words(messages.select(F.explode(normalized).alias("word"), F.col(time)), stop_words)
     counts = (tokens.groupBy(F.window(time, length, slide).alias("window"), F.col("word"))
               .agg(F.count(F.lit(1)).alias("count")))
     return _flatten(counts, "word", "count")

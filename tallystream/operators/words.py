@@ -62,8 +62,10 @@ def trim_tokens(tokens: DataFrame, col: str = "word") -> DataFrame:
 
 def normalize_tokens(lines: DataFrame, col: str = "value") -> DataFrame:
     """Tokens split at single whitespace characters, stripped of one edge comma and period, lower-cased."""
-    raw = lines.select(F.explode(split_drop_trailing(col, WHITESPACE)).alias("word"))
-    return raw.select(normalize_token("word").alias("word"))
+    # Normalizing inside the generator computes it once per token even when a
+    # later filter on the word is pushed down by the optimizer.
+    return lines.select(F.explode(F.transform(split_drop_trailing(col, WHITESPACE), normalize_token))
+                        .alias("word"))
 
 
 def remove_stop_words(tokens: DataFrame, stop_words: DataFrame | Iterable[str] | None,

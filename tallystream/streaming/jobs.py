@@ -20,7 +20,7 @@ from tallystream.operators.edits import (
     parse_edit_events,
 )
 from tallystream.operators.windows import finalized_word_counts, tumbling_word_counts
-from tallystream.operators.words import word_count
+from tallystream.operators.words import count_tokens, tokenize, word_count
 from tallystream.sinks.streams import (
     append_to_parquet,
     for_each_result,
@@ -118,8 +118,12 @@ def write_batch_counts(lines: DataFrame, path: str, checkpoint: str, delim: str
     A batch replayed after a failure overwrites its own partition, so the
     folder never holds a batch twice.
     """
-    return for_each_batch_counts(lines, lambda counts, batch_id: write_partition(counts, path, batch_id),
-                                 checkpoint, delim, trigger)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        # Order inside the saved files carries no meaning, so the batch is not sorted.
+        write_partition(count_tokens(tokenize(batch, delim)), path, batch_id)
+
+    writer = lines.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
 
 def directory_word_count_job(spark: SparkSession, watch_dir: str, output_dir: str, checkpoint: str,
