@@ -82,3 +82,19 @@ def order_edits_by_magnitude(totals: DataFrame, key: str = "title") -> DataFrame
 def encode_json_events(edits: DataFrame) -> DataFrame:
     """Each edit as one JSON object string in ``value``; null fields are left out."""
     return edits.select(to_json_object(*EDIT_FIELDS).alias("value"))
+
+
+def bot_edit_share(edits: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Per event-time window: article edits, edits flagged as bot edits, and the bot share.
+
+    Kept rows are those ``edit_bytes_by`` keeps; an edit without the bot flag
+    counts as a human edit.
+    """
+    kept = (filter_article_edits(edits)
+            .where(F.col("byteDiff").isNotNull() & F.col("timestamp").isNotNull())
+            .select(F.coalesce(F.col("botEdit"), F.lit(False)).alias("bot"),
+                    event_time(F.col("timestamp")).alias("event_time")))
+    counts = (kept.groupBy(F.window("event_time", window).alias("window"))
+              .agg(F.count(F.lit(1)).alias("edits"), F.count_if("bot").alias("bot_edits")))
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                         "edits", "bot_edits", (F.col("bot_edits") / F.col("edits")).alias("bot_share"))

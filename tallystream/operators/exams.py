@@ -101,3 +101,19 @@ def failed_student_courses(joined: DataFrame) -> DataFrame:
     return (_known_students(joined)
             .where(~_passed(joined))
             .select("student_id", "student_name", "course_name"))
+
+
+def course_pass_rates(joined: DataFrame) -> DataFrame:
+    """Per course row: exams sat, exams passed, pass rate and distinct students.
+
+    Every joined row of a known student counts, retakes and repeated lines
+    included; ``pass_rate`` is passed over sat.  A course listed twice gives
+    one row per listing.
+    """
+    known = _known_students(joined)
+    return (known.groupBy("course_id", "course_name")
+            .agg(F.count(F.lit(1)).alias("exams"),
+                 F.count_if(_passed(joined)).alias("passed"),
+                 F.count_distinct("student_id").alias("students"))
+            .withColumn("pass_rate", F.col("passed") / F.col("exams"))
+            .orderBy("course_id", "course_name"))

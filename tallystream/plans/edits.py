@@ -105,6 +105,11 @@ def edit_feed_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_json_events(spark, tables_dir, topic="encyclo-edits-out")
 
 
+
+def bot_edit_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute: article edits, bot edits and bot share, over the recorded feed."""
+    return edits.bot_edit_share(_parsed(spark, tables_dir))
+
 # DuckDB restatements of the queries above, over views named after the tables.
 # Payloads parsed field by field; a field of another JSON type, or a payload
 # that is not a JSON object, gives null.
@@ -177,3 +182,13 @@ FINALIZED_EDIT_BYTES_SQL = PARSED_EDITS_SQL + """, kept AS (
 SELECT * FROM totals
 WHERE window_end <= (SELECT make_timestamptz(max("timestamp") * 1000) FROM kept) - INTERVAL 30 SECOND
 """
+
+BOT_EDIT_SHARE_SQL = PARSED_EDITS_SQL + """
+SELECT to_timestamp(("timestamp" // 60000) * 60) AS window_start,
+       to_timestamp(("timestamp" // 60000 + 1) * 60) AS window_end,
+       count(*) AS edits, count(*) FILTER (WHERE coalesce(botEdit, false)) AS bot_edits,
+       count(*) FILTER (WHERE coalesce(botEdit, false)) / count(*) AS bot_share
+FROM parsed
+WHERE title IS NOT NULL AND NOT contains(title, ':') AND byteDiff IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY ALL
+"""

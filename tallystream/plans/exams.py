@@ -63,6 +63,11 @@ def student_percentage_lookup(spark: SparkSession, tables_dir: str) -> DataFrame
     return ordering.lookup_by_key(report, "student_id", student)
 
 
+
+def course_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course listing: exams sat, passed, pass rate and distinct students."""
+    return exams.course_pass_rates(_joined(spark, tables_dir))
+
 # DuckDB restatements of the queries above, over views named after the tables.
 # Each result joined to every course row of its id; dates read day-first.
 JOINED_RESULTS_SQL = r"""
@@ -121,3 +126,12 @@ STUDENT_PERCENTAGE_LOOKUP_SQL = f"""
 SELECT * FROM ({PASS_REPORT_SQL}) report
 WHERE student_id = (SELECT min(student_id) FROM exam_results)
 """
+
+COURSE_PASS_RATES_SQL = JOINED_RESULTS_SQL + """
+SELECT course_id, course_name, count(*) AS exams,
+       count(*) FILTER (WHERE coalesce(exam_points > mark_min, false)) AS passed,
+       count(DISTINCT student_id) AS students,
+       count(*) FILTER (WHERE coalesce(exam_points > mark_min, false)) / count(*) AS pass_rate
+FROM joined WHERE student_id IS NOT NULL
+GROUP BY course_id, course_name
+"""

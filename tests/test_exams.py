@@ -102,3 +102,16 @@ def test_lookup_gives_no_row_for_failing_student(spark, tables_dir):
     assert report.count() == len(duckdb_rows(tables_dir, exam_plans.STUDENT_PERCENTAGE_LOOKUP_SQL))
     assert report.columns == ["student_id", "exam_points", "max_marks", "percentage"]
     assert report.where(F.col("percentage") < 0).count() == 0
+
+
+def test_course_pass_rates_count_every_attempt(spark):
+    rates = {(r.course_id, r.course_name): (r.exams, r.passed, r.students, r.pass_rate)
+             for r in exams.course_pass_rates(small_tables(spark)).collect()}
+    assert rates[(10, "Maths")] == (7, 4, 5, 4 / 7)
+    assert rates[(12, "Lab")] == (1, 1, 1, 1.0) and rates[(12, "Lab (old)")] == (1, 1, 1, 1.0)
+
+
+def test_course_pass_rates_match_sql_statement(spark, tables_dir):
+    got = sorted(map(tuple, exam_plans.course_pass_rates(spark, tables_dir).collect()), key=repr)
+    want = sorted((r[0], r[1], r[2], r[3], r[4], r[5]) for r in duckdb_rows(tables_dir, exam_plans.COURSE_PASS_RATES_SQL))
+    assert [(g[0], g[1], g[2], g[3], g[4]) for g in got] == [(w[0], w[1], w[2], w[3], w[4]) for w in sorted(want, key=repr)]

@@ -164,3 +164,10 @@ def test_directory_job_counts_each_file_alone(spark, scratch):
     assert got == [(0, "a", 2), (0, "b", 1), (2, "", 1), (2, "b", 1), (2, "c", 1)]
     lines = read_text_stream(spark, watch)
     assert lines.isStreaming and lines.columns == ["value"]
+
+
+def test_bot_share_counts_unflagged_edits_as_human(spark):
+    rows = [(True, 5, 1_000, "A"), (False, 3, 2_000, "B"), (None, 1, 3_000, "C"), (True, 1, 61_000, "Talk:D")]
+    df = spark.createDataFrame(rows, "botEdit boolean, byteDiff bigint, timestamp bigint, title string")
+    got = [(r.edits, r.bot_edits, r.bot_share) for r in edits.bot_edit_share(df).collect()]
+    assert got == [(3, 1, 1 / 3)]
