@@ -11,6 +11,7 @@ COURSES = "course_id bigint, course_name string, mark_max int, mark_min int"
 
 
 def small_tables(spark):
+    # Students, courses and scores below are made up for the test.
     results = spark.createDataFrame([
         (1, "Ann", 10, "5/6/2016", 40),       # exactly at the minimum: fails
         (1, "Ann", 11, "15/06/2016", 90),

@@ -52,6 +52,7 @@ def test_saving_to_an_existing_path_fails_and_keeps_it(spark, scratch):
 
 def test_typed_csv_binds_by_position_trims_and_reads_day_first_dates(spark, scratch):
     path = os.path.join(scratch, "results.csv")
+    # A made-up results file with padded, quoted, blank and malformed cells.
     with open(path, "w", encoding="utf-8") as f:
         f.write("ID,Name,Course,Date,Points\n")
         f.write(' 1 , "Doe, ""J""" , 7 , 5/6/2016 , 67 \n')

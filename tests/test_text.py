@@ -6,7 +6,7 @@ from tallystream.operators import words
 
 
 def jvm_split(line, delim):
-    """Reference split rule: every match splits; trailing empties go unless only one piece."""
+    """Expected split rule: every match splits; trailing empties go unless only one piece."""
     pieces = re.split(delim, line)
     if len(pieces) == 1:
         return pieces
