@@ -7,7 +7,7 @@ title costs its reducer one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.events import decode_utf8, event_time, parse_edit_event, to_json_object
@@ -98,3 +98,15 @@ def bot_edit_share(edits: DataFrame, window: str = "1 minute") -> DataFrame:
               .agg(F.count(F.lit(1)).alias("edits"), F.count_if("bot").alias("bot_edits")))
     return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "edits", "bot_edits", (F.col("bot_edits") / F.col("edits")).alias("bot_share"))
+
+
+def top_titles_per_window(totals: DataFrame, k: int = 3, key: str = "title") -> DataFrame:
+    """The ``k`` keys with the largest absolute change in each window, ranked from 1.
+
+    Ties on the absolute change are broken by key in byte order.  ``totals``
+    are rows of ``edit_bytes_by``; each window's group holds one row per key
+    active in that window, already summed, so the ranking sort stays small.
+    """
+    order = Window.partitionBy("window_start").orderBy(F.abs(F.col("byte_diff")).desc(), F.col(key))
+    ranked = totals.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("window_start", "window_end", "rank", key, "byte_diff")

@@ -110,6 +110,12 @@ def bot_edit_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute: article edits, bot edits and bot share, over the recorded feed."""
     return edits.bot_edit_share(_parsed(spark, tables_dir))
 
+
+def edit_bytes_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute, the three article titles with the largest absolute net change."""
+    totals = edits.edit_bytes_by_title(_parsed(spark, tables_dir))
+    return edits.top_titles_per_window(totals)
+
 # DuckDB restatements of the queries above, over views named after the tables.
 # Payloads parsed field by field; a field of another JSON type, or a payload
 # that is not a JSON object, gives null.
@@ -192,3 +198,10 @@ FROM parsed
 WHERE title IS NOT NULL AND NOT contains(title, ':') AND byteDiff IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY ALL
 """
+
+TOP_TITLES_SQL = f"""
+SELECT window_start, window_end, rank, title, byte_diff FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY abs(byte_diff) DESC, title) AS rank
+  FROM ({EDIT_BYTES_BY_TITLE_SQL}) totals
+) WHERE rank <= 3
+"""

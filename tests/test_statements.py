@@ -45,6 +45,7 @@ PAIRS = [
     (edits.edit_bytes_by_user, edits.EDIT_BYTES_BY_USER_SQL),
     (edits.finalized_edit_bytes_by_title, edits.FINALIZED_EDIT_BYTES_SQL),
     (edits.bot_edit_share, edits.BOT_EDIT_SHARE_SQL),
+    (edits.edit_bytes_top_titles, edits.TOP_TITLES_SQL),
 ]
 
 # Queries whose row order is part of the result.
