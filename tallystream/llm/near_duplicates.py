@@ -24,6 +24,9 @@ DEVIATIONS = 5.0
 # Values found in more than this share of sketches count as frequent.  At most
 # SKETCH / FREQUENT values can be, so their table has a bound of some megabytes.
 FREQUENT = 1e-4
+# Each value of a sketch marks one of 128 bits.  Unrelated sketches have 20 marks in common,
+# similar ones at least 30; this leaves room for chance.
+LEAST_MARKS = 25
 # Members of a list that are compared in one go.
 BLOCK = 256
 
@@ -38,12 +41,14 @@ def _sketched(docs: DataFrame, text: str, words: int, full: bool) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         from xxhash import xxh3_128_digest
 
-        shingler = _shingler(words)
-        sets = [shingler.shingles(t or "") for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays([
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            pa.array([(s if full else s[:SKETCH]).tobytes() for s in sets], pa.binary())],
+        shingler, sizes, keys, kept = _shingler(words), [], [], []
+        for text in texts:
+            found = shingler.shingles(text.as_py() or "")
+            sizes.append(len(found))
+            keys.append(xxh3_128_digest(found.tobytes()))
+            kept.append((found if full else found[:SKETCH]).tobytes())
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(kept, pa.binary())],
             ["n", "set_key", "hashes"])
 
     made = F.arrow_udf(sketch, "struct<n:bigint,set_key:binary,hashes:binary>")(F.col(text))
@@ -59,7 +64,7 @@ def _shingler(words: int) -> Shingler:
 
 
 def _lists(sets: DataFrame, similarity: float) -> DataFrame:
-    """Inverted lists (value, set_key, hub, members) that hold every similar pair.
+    """Inverted lists (value, set_key, hub, members, alike) that hold every similar pair.
 
     Similar sketches have most values in common.  So each document only enters the
     lists of its rarest values, just as many that a similar one can't miss them all.
@@ -72,12 +77,12 @@ def _lists(sets: DataFrame, similarity: float) -> DataFrame:
     frequent = np.frombuffer(b"".join(rows["value"].to_pylist()), np.uint64)
     order = np.argsort(frequent, kind="stable")
     known = sets.sparkSession.sparkContext.broadcast((frequent[order], order))
-    share = _least_share(similarity)
+    share, one = _least_share(similarity), np.uint64(1)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordered, ranks = known.value
         for batch in batches:
-            keys, found = [], []
+            keys, found, sizes, marks = [], [], [], []
             for key, n, hashes in zip(*(c.to_pylist() for c in batch.columns)):
                 sketch = np.frombuffer(hashes, np.uint64)
                 rank = np.full(len(sketch), -1)
@@ -87,18 +92,31 @@ def _lists(sets: DataFrame, similarity: float) -> DataFrame:
                 needed = np.ceil((similarity if n <= SKETCH else share) * len(sketch) - 1e-9)
                 first = np.lexsort((sketch, rank))[:len(sketch) - int(needed) + 1]
                 keys += [key] * len(first)
+                sizes += [n] * len(first)
                 found.append(sketch[first].view(np.int64))
+                bit, upper = one << (sketch & np.uint64(63)), (sketch & np.uint64(64)) > 0
+                both = [np.bitwise_or.reduce(bit[side], initial=0) for side in (~upper, upper)]
+                marks.append(np.tile(np.array(both, np.uint64).view(np.int64), (len(first), 1)))
+            low, high = np.concatenate(marks or [np.zeros((0, 2), np.int64)]).T
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found or [np.zeros(0, np.int64)])),
-                 pa.array(keys, pa.binary())], ["value", "set_key"])
+                [pa.array(np.concatenate(found or [np.zeros(0, np.int64)])), pa.array(keys, pa.binary()),
+                 pa.array(sizes, pa.int64()), pa.array(low), pa.array(high)],
+                ["value", "set_key", "n", "low", "high"])
 
-    entries = sets.select("set_key", "n", "hashes").mapInArrow(rarest, "value long, set_key binary")
+    entries = sets.select("set_key", "n", "hashes").mapInArrow(
+        rarest, "value long, set_key binary, n long, low long, high long")
     # Each list has its own hub, picked by hash, so that a document meets many of them.
     hubs = (entries.groupBy("value").agg(
         F.count("*").alias("members"),
-        F.min(F.struct(F.xxhash64("value", "set_key").alias("h"), "set_key"))["set_key"].alias("hub"))
-        .where("members > 1"))
-    return cut_lineage(entries.join(hubs, "value"))
+        F.min(F.struct(F.xxhash64("value", "set_key").alias("h"), "set_key", "n", "low", "high"))
+        .alias("hub")).where("members > 1"))
+    # Sizes and marks rule out most chance meetings before any sketch is looked at.
+    in_common = F.bit_count(F.col("low").bitwiseAND(F.col("hub.low"))) + F.bit_count(
+        F.col("high").bitwiseAND(F.col("hub.high")))
+    small, large = F.least("n", "hub.n"), F.greatest("n", "hub.n")
+    alike = (small >= large * similarity - 1e-6) & ((small < SKETCH) | (in_common >= LEAST_MARKS))
+    return cut_lineage(entries.join(hubs, "value").select(
+        "value", "set_key", "members", F.col("hub.set_key").alias("hub"), alike.alias("alike")))
 
 
 def _estimate(a: np.ndarray, b: np.ndarray) -> float:
@@ -220,7 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lists = _lists(sets, similarity)
     least = _least_share(similarity)
 
-    near = (lists.where("set_key != hub")
+    near = (lists.where("alike AND set_key != hub")
             .select(F.least("set_key", "hub").alias("a"), F.greatest("set_key", "hub").alias("b"))
             .distinct())
     links = _confirmed(cut_lineage(_judge(near, sets, lambda x, y: _estimate(x, y) >= least)),

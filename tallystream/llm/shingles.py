@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
