@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.llm.frames import cut_lineage, filtered_by, named, packed, unpacked
@@ -110,13 +110,16 @@ def _lists(sets: DataFrame, similarity: float) -> DataFrame:
         F.count("*").alias("members"),
         F.min(F.struct(F.xxhash64("value", "set_key").alias("h"), "set_key", "n", "low", "high"))
         .alias("hub")).where("members > 1"))
-    # Sizes and marks rule out most chance meetings before any sketch is looked at.
-    in_common = F.bit_count(F.col("low").bitwiseAND(F.col("hub.low"))) + F.bit_count(
-        F.col("high").bitwiseAND(F.col("hub.high")))
-    small, large = F.least("n", "hub.n"), F.greatest("n", "hub.n")
-    alike = (small >= large * similarity - 1e-6) & ((small < SKETCH) | (in_common >= LEAST_MARKS))
     return cut_lineage(entries.join(hubs, "value").select(
-        "value", "set_key", "members", F.col("hub.set_key").alias("hub"), alike.alias("alike")))
+        *entries.columns, "members", F.col("hub.set_key").alias("hub"),
+        _alike("", "hub.", similarity).alias("alike")))
+
+
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """Rule out most chance meetings by size and marks, before any sketch is looked at."""
+    common = sum(F.bit_count(F.col(a + mark).bitwiseAND(F.col(b + mark))) for mark in ("low", "high"))
+    small, large = (f(F.col(a + "n"), F.col(b + "n")) for f in (F.least, F.greatest))
+    return (small >= large * similarity - 1e-6) & ((small < SKETCH) | (common >= LEAST_MARKS))
 
 
 def _estimate(a: np.ndarray, b: np.ndarray) -> float:
@@ -183,12 +186,23 @@ def components(edges: DataFrame) -> DataFrame:
 def _across(lists: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Similar-looking pairs within a list that aren't in one component yet.
 
-    Lists are cut into blocks, and blocks are compared as a whole, so a long list neither
-    meets in one task nor turns into rows for all its pairs.
+    Short lists pair their members directly.  Long ones are cut into blocks, and blocks are
+    compared as a whole, so a long list neither meets in one task nor turns into rows for
+    all its pairs.
     """
     least = _least_share(similarity)
-    placed = (lists.where("members > 2").join(labels, F.col("set_key") == F.col("node"), "left")
-              .select("value", "members", "set_key", F.coalesce("label", "set_key").alias("label")))
+    placed = cut_lineage(
+        lists.where("members > 2").join(labels, F.col("set_key") == F.col("node"), "left")
+        .select("value", "members", "set_key", "n", "low", "high",
+                F.coalesce("label", "set_key").alias("label")))
+    short = placed.where(F.col("members") <= BLOCK)
+    direct = (short.alias("a").join(short.alias("b"), (F.col("a.value") == F.col("b.value"))
+                                    & (F.col("a.set_key") < F.col("b.set_key"))
+                                    & (F.col("a.label") != F.col("b.label"))
+                                    & _alike("a.", "b.", similarity))
+              .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct())
+    direct = _judge(direct, sets, lambda x, y: _estimate(x, y) >= least)
+    placed = placed.where(F.col("members") > BLOCK)
     mixed = (placed.groupBy("value", "label").count().groupBy("value")
              .agg(F.count("*").alias("labels"), F.max(F.struct("count", "label"))["label"].alias("main"))
              .where("labels > 1").select("value", "main"))
@@ -218,7 +232,7 @@ def _across(lists: DataFrame, labels: DataFrame, sets: DataFrame, similarity: fl
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
 
-    return met.select("x", "y").mapInArrow(compare, "a binary, b binary").distinct()
+    return direct.union(met.select("x", "y").mapInArrow(compare, "a binary, b binary")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
