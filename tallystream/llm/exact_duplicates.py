@@ -12,7 +12,10 @@ PREFIX_CHARS = 64
 
 def without_blanks(text: Column) -> Column:
     """The text without spaces, tabs and line breaks: what has to be equal."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \x09-\x0D]+", "")
+    bare = F.coalesce(text, F.lit(""))
+    for blank in " \n\t\r\v\f":
+        bare = F.replace(bare, F.lit(blank), F.lit(""))
+    return bare
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -29,13 +32,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     bitmap fills up, more single documents get a full hash, and the result stays the
     same.  Texts are never shuffled.
     """
-    text = F.coalesce(named(text_col), F.lit(""))
-    bare = without_blanks(named(text_col))
-    outline = F.xxhash64(F.length(bare), F.substring(bare, 1, PREFIX_CHARS))
-    repeated = (docs.select(outline.alias("outline")).groupBy("outline").count()
-                .where("count > 1").select("outline"))
+    # Selected first, so that each text is stripped once however often it is used.
     rows = docs.select(packed(docs, (text_col,)).alias("row"), named(id_col).alias("id"),
-                       F.length(text).alias("chars"), bare.alias("bare"), outline.alias("outline"))
+                       F.length(F.coalesce(named(text_col), F.lit(""))).alias("chars"),
+                       without_blanks(named(text_col)).alias("bare"))
+    rows = rows.withColumn("outline", F.xxhash64(F.length("bare"), F.substring("bare", 1, PREFIX_CHARS)))
+    repeated = rows.groupBy("outline").count().where("count > 1").select("outline")
     rows, survives = filtered_by(rows, F.col("outline"), repeated, filter_bits)
     hashed = cut_lineage(rows.select(
         "row", "id", "chars", F.when(survives, F.sha2("bare", 256)).alias("digest")))
