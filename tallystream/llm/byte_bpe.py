@@ -28,7 +28,7 @@ from tallystream.llm.frames import named
 # How texts are split before merging; merges never cross these pieces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bounds on what one worker remembers; beyond them it starts afresh.
-MAX_MOVES, MAX_PIECES = 400_000, 250_000
+MAX_MOVES, MAX_PIECES = 400_000, 500_000
 
 _NONE = -1
 
