@@ -7,6 +7,7 @@ documents across partitions and are packed again.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -90,10 +91,10 @@ def tokenize_to_pieces(docs: DataFrame, rank_file: str, text_col: str = "text",
     empty text is one piece that holds only ``end_id``.
     """
     def cut(texts: pa.Array) -> pa.Array:
-        encode = _encoding(rank_file).encode_to_numpy
+        encode = _encoding(rank_file).encode_ordinary
         rows = []
         for text in texts.to_pylist():
-            ids = np.append(encode(text, disallowed_special=()) if text else [], end_id).astype("<u4")
+            ids = np.frombuffer(array("I", [*encode(text or ""), end_id]), np.uint32).astype("<u4", copy=False)
             first = (len(ids) - 1) % capacity + 1
             edges = [0, *range(first, len(ids) + 1, capacity)]
             rows.append([{"piece": n, "start": a, "length": b - a, "token_ids": ids[a:b].tobytes()}
