@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import named, packed, unpacked
+from tallystream.llm.frames import cut_lineage, named, packed, unpacked
 
 MIN_SITES = 5
 # A document that consists mostly of shared lines is a copy as a whole.  It stays
@@ -16,30 +16,32 @@ SKETCH_BITS = 10
 _ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
+def _bare(line: Column) -> Column:
+    return F.trim(F.replace(line, F.lit("\r"), F.lit("")))
+
+
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
+    return F.xxhash64(_bare(line))
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def shared_lines(docs: DataFrame, text_col: str = "text", site_col: str = "source",
-                 min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines that occur on at least ``min_sites`` distinct sites.
+def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """The ``line`` hashes that occur with at least ``min_sites`` distinct ``site`` hashes.
 
-    A sketch per line estimates its sites; lines whose estimate lies near the limit are
-    counted exactly.  Space around a line doesn't matter, blank lines and rows without a
-    site don't count.
+    Lines seen on one site only or too few times are sorted out by plain counts.  A sketch
+    per remaining line estimates its sites, and estimates near the limit are counted exactly.
     """
-    lines = (docs.select(named(site_col).alias("site"), F.explode(_lines(named(text_col))).alias("line"))
-             .where("site IS NOT NULL AND line RLIKE '[^ \\t\\r]'")
-             .select("site", _line_key(F.col("line")).alias("line")))
-    spread = (lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("site").cast("string"), F.lit(SKETCH_BITS)))
-        .alias("sites")))
+    lines = lines.where("site IS NOT NULL").select("line", "site")
+    several = (lines.groupBy("line").agg(F.count("*").alias("n"), F.min("site").alias("low"),
+                                         F.max("site").alias("high"))
+               .where((F.col("n") >= min_sites) & ((F.col("low") < F.col("high")) | F.lit(min_sites < 2))))
+    spread = (lines.join(several.select("line"), "line", "left_semi").groupBy("line")
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")))
     margin = max(1.0, min_sites * _ERROR)
-    judged = spread.where(F.col("sites") >= min_sites - margin)
+    judged = cut_lineage(spread.where(F.col("sites") >= min_sites - margin))
     near = judged.where(F.col("sites") <= min_sites + margin).select("line")
     exact = (lines.join(near, "line", "left_semi").distinct().groupBy("line").count()
              .where(F.col("count") >= min_sites).select("line"))
@@ -52,12 +54,16 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Remove from each text the lines that many sites share.
 
     Adds ``n_lines`` and ``n_removed``.  Texts that would lose more than
-    ``max_removed_share`` of their characters stay whole, and so do null texts.
+    ``max_removed_share`` of their characters stay whole, and so do null texts.  Spaces
+    around a line don't matter; blank lines and rows without a site don't count.
     """
     key = F.xxhash64(named(id_col), named(text_col))
-    hits = (docs.select(key.alias("doc"), F.explode(_lines(named(text_col))).alias("line"))
-            .select("doc", _line_key(F.col("line")).alias("line"))
-            .join(shared_lines(docs, text_col, site_col, min_sites), "line")
+    lines = cut_lineage(
+        docs.select(key.alias("doc"), F.when(named(site_col).isNotNull(), F.xxhash64(named(site_col)))
+                    .alias("site"), F.explode(_lines(named(text_col))).alias("text"))
+        .where(_bare(F.col("text")) != "")
+        .select("doc", "site", _line_key(F.col("text")).alias("line")))
+    hits = (lines.join(shared_lines(lines, min_sites), "line")
             .groupBy("doc").agg(F.collect_set("line").alias("shared")))
     found = (docs.select(packed(docs).alias("row"), key.alias("doc")).join(hits, "doc", "left")
              .withColumn("lines", _lines(F.col("row").getField(text_col)))
