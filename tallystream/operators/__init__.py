@@ -22,7 +22,6 @@ from tallystream.operators.exams import (
     with_percentage,
 )
 from tallystream.operators.ordering import lookup_by_key, sort_by_key
-from tallystream.operators.sizing import broadcast_if_small
 from tallystream.operators.windows import (
     finalized_word_counts,
     sliding_word_counts,
@@ -49,7 +48,7 @@ __all__ = [
     "parse_edit_events", "with_event_time",
     "failed_student_courses", "join_results_courses", "parse_exam_dates", "pass_percentage",
     "passing_student_exams", "student_pass_flags", "student_totals", "with_percentage",
-    "lookup_by_key", "sort_by_key", "broadcast_if_small",
+    "lookup_by_key", "sort_by_key",
     "finalized_word_counts", "sliding_word_counts", "sliding_word_counts_with_zeros",
     "tumbling_word_counts",
     "count_tokens", "lines_from_texts", "normalize_tokens", "remove_stop_words", "tokenize",

@@ -9,11 +9,10 @@ many rows never has to fit in one task's memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.marks import passes, percentage
-from tallystream.operators.sizing import broadcast_if_small
 
 # Day-first dates as written on exam result lines, with or without zero padding.
 EXAM_DATE_FORMAT = "d/M/yyyy"
@@ -32,11 +31,11 @@ def parse_exam_dates(results: DataFrame, fmt: str = EXAM_DATE_FORMAT) -> DataFra
 def join_results_courses(results: DataFrame, courses: DataFrame) -> DataFrame:
     """Each result paired with every course row of equal, non-null ``course_id``.
 
-    The course catalogue is broadcast after its size is checked, so the large
-    results side is never shuffled for the join, however skewed its course ids.
+    Spark broadcasts the course catalogue as long as its measured size allows it, so the
+    large results side is not shuffled for the join, however skewed its course ids.
     """
     catalogue = courses.select("course_id", "course_name", "mark_max", "mark_min")
-    joined = parse_exam_dates(results).join(broadcast_if_small(catalogue), on="course_id", how="inner")
+    joined = parse_exam_dates(results).join(catalogue, on="course_id", how="inner")
     return joined.select(*JOINED_COLUMNS)
 
 
@@ -87,13 +86,12 @@ def pass_percentage(joined: DataFrame) -> DataFrame:
 def passing_student_exams(joined: DataFrame) -> DataFrame:
     """Every joined row of the students who passed all their exams, unchanged.
 
-    Written as an anti join against the ids with any failed row: the failing
-    ids are de-duplicated map-side first, and adaptive execution splits a
-    skewed student's partition of the large side.
+    One scan and one shuffle: the rows of a student meet once, and a window tells
+    whether all of them passed.
     """
-    known = _known_students(joined)
-    failing = known.where(~_passed(joined)).select("student_id").distinct()
-    return known.join(failing, on="student_id", how="left_anti").select(*JOINED_COLUMNS)
+    all_passed = F.bool_and(_passed(joined)).over(Window.partitionBy("student_id"))
+    return (_known_students(joined).withColumn("all_passed", F.coalesce(all_passed, F.lit(True)))
+            .where("all_passed").select(*JOINED_COLUMNS))
 
 
 def failed_student_courses(joined: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from tallystream.functions.text import (
     split_lines,
     trim_control,
 )
-from tallystream.operators.sizing import broadcast_if_small
 
 # Word counts through SQL: the lines are a named view, and the delimiter and
 # the view name are bound as parameters, never pasted into the text.
@@ -73,15 +72,15 @@ def remove_stop_words(tokens: DataFrame, stop_words: DataFrame | Iterable[str] |
     """Drop empty tokens and tokens equal to a stop entry, compared exactly as written.
 
     ``stop_words`` is a list of strings, or a DataFrame whose first column holds
-    the entries.  A DataFrame list is joined with a left anti join, broadcast
-    only when its row count is within the checked bound.
+    the entries.  A DataFrame list is joined with a left anti join,
+    which Spark turns into a broadcast when the measured size allows it.
     """
     kept = tokens.where(F.col(col) != "")
     if stop_words is None:
         return kept
     if isinstance(stop_words, DataFrame):
         entries = stop_words.select(F.col(stop_words.columns[0]).alias(col)).where(F.col(col).isNotNull())
-        return kept.join(broadcast_if_small(entries), on=col, how="left_anti")
+        return kept.join(entries, on=col, how="left_anti")
     entries = sorted({w for w in stop_words if w is not None})
     return kept.where(~F.col(col).isin(entries)) if entries else kept
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import edits
-from tallystream.operators.sizing import spread_small_input
 from tallystream.session import scratch_dir
 from tallystream.sources.tables import load_table
 from tallystream.sources.topics import read_topic_archive
@@ -18,13 +17,15 @@ from tallystream.streaming import jobs
 from tallystream.streaming.runs import appended_result, run_to_end, snapshot_result
 
 EDIT_FEED = "edit_feed"
-EDIT_FEED_FILE = f"{EDIT_FEED}.parquet"
+# A pattern, because a stream opens plain paths only if they are folders, and the table
+# may be one file or a folder of part files.
+EDIT_FEED_FILE = f"{EDIT_FEED}.parque[t]"
 # Every topic recorded in the archive file.
 ALL_TOPICS = ".*"
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return edits.parse_edit_events(spread_small_input(load_table(spark, tables_dir, EDIT_FEED)))
+    return edits.parse_edit_events(load_table(spark, tables_dir, EDIT_FEED))
 
 
 def _edit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,9 +92,9 @@ def edit_activity_by_title_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def publish_json_events(spark: SparkSession, tables_dir: str, topic: str = "article-edits") -> DataFrame:
-    """Titled edits of the replayed stream published as keyless JSON records to a record archive."""
+    """Every record of the replayed stream published as a keyless JSON record to a record archive."""
     base = scratch_dir(spark, "publish")
-    events = _edit_stream(spark, tables_dir).where("title IS NOT NULL")
+    events = _edit_stream(spark, tables_dir)
     run_to_end(jobs.edit_feed_publish_job(events, topic, f"{base}/checkpoint",
                                           archive_out=f"{base}/topic", trigger="availableNow"))
     return read_topic_archive(spark, f"{base}/topic", "subscribe", topic, stream=False).select(
@@ -101,8 +102,8 @@ def publish_json_events(spark: SparkSession, tables_dir: str, topic: str = "arti
 
 
 def edit_feed_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The publishing job fed by the replayed edit notices instead of a live chat feed."""
-    return publish_json_events(spark, tables_dir, topic="encyclo-edits-out")
+    """Every edit notice published once; returns the topic read back and parsed again."""
+    return edits.parse_edit_events(publish_json_events(spark, tables_dir, topic="encyclo-edits-out"))
 
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import edits, windows
-from tallystream.operators.sizing import spread_small_input
 from tallystream.schemas import TOPIC_RECORD
 from tallystream.session import scratch_dir
 from tallystream.sinks.streams import stream_to_json as save_stream_json
@@ -16,7 +17,9 @@ from tallystream.streaming import jobs
 from tallystream.streaming.runs import appended_result, run_to_end, snapshot_result
 
 WORD_FEED = "word_feed"
-WORD_FEED_FILE = f"{WORD_FEED}.parquet"
+# A pattern, because a stream opens plain paths only if they are folders, and the table
+# may be one file or a folder of part files.
+WORD_FEED_FILE = f"{WORD_FEED}.parque[t]"
 # Every topic recorded in the archive file.
 ALL_TOPICS = ".*"
 
@@ -31,7 +34,7 @@ def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return edits.decode_messages(spread_small_input(load_table(spark, tables_dir, WORD_FEED)))
+    return edits.decode_messages(load_table(spark, tables_dir, WORD_FEED))
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +85,7 @@ def for_each_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trigger's whole windowed count handed to a handler that keeps the latest one."""
     base = scratch_dir(spark, "snapshots")
 
-    def keep_latest(snapshot: DataFrame, batch_id: int) -> None:
+    def keep_latest(snapshot: DataFrame, batch_id: int, time: datetime) -> None:
         snapshot.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("overwrite").parquet(f"{base}/latest")
 
@@ -108,7 +111,7 @@ def sliding_word_counts_with_zeros(spark: SparkSession, tables_dir: str) -> Data
 def read_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of every recorded topic replayed as a stream by pattern subscription, as stored."""
     records = read_topic_archive(spark, tables_dir, "subscribePattern", ALL_TOPICS,
-                                 file_glob="*_feed.parquet")
+                                 file_glob="*_feed.parque[t]")
     return appended_result(spark, records, "topic-replay").select(*TOPIC_RECORD.fieldNames())
 
 

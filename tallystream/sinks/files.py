@@ -9,10 +9,9 @@ from tallystream.sources.files import COUNTS_CSV_OPTIONS
 
 
 def _sorted_parts(counts: DataFrame, single_part: bool) -> DataFrame:
-    # The sort runs distributed (range partitioned); coalescing afterwards
-    # concatenates the sorted ranges in order without another shuffle.
-    ordered = counts.orderBy("word")
-    return ordered.coalesce(1) if single_part else ordered
+    # One part is sorted after all rows have met in it: merging sorted parts
+    # would not promise their order.
+    return counts.repartition(1).sortWithinPartitions("word") if single_part else counts.orderBy("word")
 
 
 def write_counts_csv(counts: DataFrame, path: str, single_part: bool = True) -> None:

@@ -8,13 +8,13 @@ progress in ``checkpoint``, so a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallystream.operators.edits import encode_json_events
 
 # Print every row of the result table, not only the first twenty.
 ALL_ROWS = 2**31 - 1
@@ -86,12 +86,12 @@ def snapshot_to_table(result: DataFrame, path: str, checkpoint: str,
     return with_trigger(_checkpointed(writer, checkpoint), trigger).start()
 
 
-def for_each_result(result: DataFrame, handler: Callable[[DataFrame, int], None],
+def for_each_result(result: DataFrame, handler: Callable[[DataFrame, int, datetime], None],
                     checkpoint: str | None = None, mode: str = "complete",
                     trigger: str | None = None, order_by: list[str] | None = None) -> StreamingQuery:
-    """Hand ``handler`` the result of every trigger, sorted by ``order_by``, with its batch id."""
+    """Hand ``handler`` the result of every trigger, sorted by ``order_by``, with its batch id and time (UTC)."""
     def call(batch: DataFrame, batch_id: int) -> None:
-        handler(batch.orderBy(*order_by) if order_by else batch, batch_id)
+        handler(batch.orderBy(*order_by) if order_by else batch, batch_id, datetime.now(timezone.utc))
 
     writer = result.writeStream.outputMode(mode).foreachBatch(call)
     return with_trigger(_checkpointed(writer, checkpoint), trigger).start()
@@ -102,6 +102,11 @@ def write_partition(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def _json_records(rows: DataFrame) -> DataFrame:
+    """Each row, whatever its columns, as one JSON object string; null fields are left out."""
+    return rows.select(F.to_json(F.struct("*")).alias("value"))
+
+
 def publish_json_events(events: DataFrame, topic: str, servers: str, checkpoint: str,
                         client_options: dict[str, str] | None = None,
                         trigger: str | None = None) -> StreamingQuery:
@@ -110,7 +115,7 @@ def publish_json_events(events: DataFrame, topic: str, servers: str, checkpoint:
     Needs the Kafka connector on the classpath; ``client_options`` get the
     ``kafka.`` prefix.
     """
-    writer = (encode_json_events(events).writeStream.format("kafka")
+    writer = (_json_records(events).writeStream.format("kafka")
               .option("kafka.bootstrap.servers", servers).option("topic", topic))
     for key, value in (client_options or {}).items():
         writer = writer.option(key if key.startswith("kafka.") else f"kafka.{key}", value)
@@ -125,7 +130,7 @@ def publish_to_archive(events: DataFrame, path: str, topic: str, checkpoint: str
     published message (topic, key, value, timestamp), so it can be replayed
     with ``read_topic_archive``.
     """
-    records = encode_json_events(events).select(
+    records = _json_records(events).select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),

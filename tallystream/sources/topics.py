@@ -65,14 +65,13 @@ def read_topic_archive(spark: SparkSession, path: str, subscribe_type: str, topi
 
     The subscription selects records exactly as a broker subscription would.
     As a stream, files already in the folder are read first and files added
-    later arrive in later micro-batches; ``max_files_per_trigger`` bounds the
+    later arrive in later micro-batches; ``file_glob`` picks files of ``path``,
+    or whole folders of part files, by their name; ``max_files_per_trigger`` bounds the
     size of each micro-batch.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(TOPIC_RECORD)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = reader.parquet(path)
+    records = reader.parquet(f"{path.rstrip('/')}/{file_glob}" if file_glob else path)
     return records.where(subscription_filter(subscribe_type, topics))

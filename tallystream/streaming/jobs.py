@@ -8,6 +8,7 @@ folder instead, with the same subscription rules.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from tallystream.sinks.streams import (
 from tallystream.sources.streams import read_text_stream
 from tallystream.sources.topics import check_subscribe_type, read_topic_archive, read_topic_stream
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int, datetime], None]
 
 
 def topic_records(spark: SparkSession, servers: str | None, subscribe_type: str, topics: str,
@@ -90,20 +91,20 @@ def feed_word_count_json_job(spark: SparkSession, servers: str | None, subscribe
 
 def for_each_snapshot(messages: DataFrame, handler: BatchHandler, checkpoint: str | None = None,
                       delim: str = " ", trigger: str | None = None) -> StreamingQuery:
-    """Hand ``handler`` the whole running windowed word count, sorted by word, and the batch id, every trigger."""
+    """Hand ``handler`` the whole running windowed word count, sorted by word, the batch id and time, every trigger."""
     return for_each_result(tumbling_word_counts(messages, delim), handler, checkpoint,
                            "complete", trigger, order_by=["word", "window_start"])
 
 
 def for_each_batch_counts(lines: DataFrame, handler: BatchHandler, checkpoint: str | None = None,
                           delim: str = " ", trigger: str | None = None) -> StreamingQuery:
-    """Hand ``handler`` the sorted word counts of each micro-batch on its own, with the batch id.
+    """Hand ``handler`` the sorted word counts of each micro-batch on its own, with the batch id and time (UTC).
 
     Nothing carries over between batches: each batch is counted as a batch
     DataFrame, so no streaming state is kept.
     """
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        handler(word_count(batch, delim), batch_id)
+        handler(word_count(batch, delim), batch_id, datetime.now(timezone.utc))
 
     writer = lines.writeStream.foreachBatch(count_batch)
     if checkpoint:

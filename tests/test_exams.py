@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tallystream.operators import exams
 from tallystream.plans import exams as exam_plans
-from conftest import duckdb_rows
+from row_compare import duckdb_rows
 
 RESULTS = "student_id bigint, student_name string, course_id bigint, exam_date string, exam_points int"
 COURSES = "course_id bigint, course_name string, mark_max int, mark_min int"

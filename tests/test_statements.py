@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import as_multiset, duckdb_rows, normalized
+from row_compare import as_multiset, duckdb_rows, normalized
 from tallystream.plans import edits, exams, feeds, words
 
 PAIRS = [

@@ -3,8 +3,11 @@ import json
 import os
 
 from tallystream.operators import edits, windows
+from tallystream.plans import edits as edit_plans
+from tallystream.plans import feeds
 from tallystream.schemas import EDIT_EVENT
-from tallystream.sinks.streams import append_to_parquet, snapshot_to_table, stream_to_json
+from tallystream.sinks.streams import (append_to_parquet, snapshot_to_table, stream_to_json,
+                                       write_partition)
 from tallystream.sources.streams import read_text_stream
 from tallystream.streaming import jobs
 from tallystream.streaming.runs import run_to_end
@@ -171,3 +174,29 @@ def test_bot_share_counts_unflagged_edits_as_human(spark):
     df = spark.createDataFrame(rows, "botEdit boolean, byteDiff bigint, timestamp bigint, title string")
     got = [(r.edits, r.bot_edits, r.bot_share) for r in edits.bot_edit_share(df).collect()]
     assert got == [(3, 1, 1 / 3)]
+
+
+def test_feeds_stored_as_folders_of_part_files_are_read_whole(spark, scratch):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for feed in ("word_feed", "edit_feed"):
+        spark.read.parquet(f"{source}/{feed}.parquet").repartition(3).write.parquet(f"{scratch}/{feed}.parquet")
+    for query in (feeds.tumbling_word_counts, feeds.stream_to_json, edit_plans.edit_bytes_by_title):
+        whole, parts = (query(spark, folder).collect() for folder in (source, scratch))
+        assert whole and sorted(map(repr, whole)) == sorted(map(repr, parts))
+
+
+def test_handlers_get_the_time_and_a_replayed_batch_replaces_its_rows(spark, scratch):
+    with open(os.path.join(scratch, "a.txt"), "w") as file:
+        file.write("b a a\n")
+    seen = []
+    lines = read_text_stream(spark, scratch)
+    run_to_end(jobs.for_each_batch_counts(
+        lines, lambda counts, batch, time: seen.append(([tuple(r) for r in counts.collect()], batch, time)),
+        trigger="availableNow"))
+    (counts, batch, time), = seen
+    assert (counts, batch) == ([("a", 2), ("b", 1)], 0)
+    assert abs(datetime.datetime.now(UTC) - time) < datetime.timedelta(minutes=5)
+    rows = spark.createDataFrame([("a", 1)], "word string, count long")
+    for _ in range(2):
+        write_partition(rows, f"{scratch}/out", 0)
+    assert spark.read.parquet(f"{scratch}/out").count() == 1

@@ -46,7 +46,7 @@ def test_console_job_runs_over_a_replayed_topic(spark, scratch):
     query = jobs.feed_word_count_console_job(spark, None, "subscribe", "words", None,
                                              archive=folder, trigger="availableNow")
     run_to_end(query)
-    assert query.lastProgress["numInputRows"] >= 0
+    assert sum(p["numInputRows"] for p in query.recentProgress) > 0
     with pytest.raises(ValueError):
         jobs.feed_word_count_console_job(spark, None, "everything", "words", None, archive=folder)
 
