@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from tallystream.schemas import EDIT_EVENT
+from pyspark.sql.types import StructField
 
 
 def decode_utf8(value: Column) -> Column:
@@ -13,19 +12,37 @@ def decode_utf8(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_edit_event(text: Column) -> Column:
-    """Struct of the thirteen edit fields parsed from a JSON object.
+def json_object(text: Column) -> Column:
+    """A text that is exactly one JSON object as a variant; null for anything else.
 
-    Unknown keys are ignored.  A field of the wrong JSON type is null while the
-    other fields keep their values; a payload that is not a JSON object yields
-    nulls in every field.
+    In brackets, because a parser stops after the first value of a text and would not
+    see what follows it.  An object that repeats a key is not accepted.
     """
-    return F.from_json(text, EDIT_EVENT, {"mode": "PERMISSIVE"})
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.schema_of_variant(values).startswith("ARRAY<OBJECT<") & F.try_variant_get(
+        values, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(values, "$[0]", "variant"))
+
+
+# Variant types that a field of each declared type accepts; an empty array has no element type.
+_JSON_TYPES = {"string": ["STRING"], "bigint": ["BIGINT"], "boolean": ["BOOLEAN"],
+               "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"]}
+
+
+def typed_field(parsed: Column, field: StructField) -> Column:
+    """A field of a parsed JSON object; null if it is missing or has another JSON type."""
+    kind, path = field.dataType.simpleString(), f"$.{field.name}"
+    found = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    return F.when(found.isin(_JSON_TYPES[kind]), F.try_variant_get(parsed, path, kind)).alias(field.name)
+
+
+# The years 1 to 9999, which a timestamp can hold.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def event_time(epoch_millis: Column) -> Column:
-    """Instant that lies the given milliseconds after 1970-01-01 00:00:00 UTC."""
-    return F.timestamp_millis(epoch_millis)
+    """Instant that lies the given milliseconds after 1970-01-01 00:00:00 UTC; null outside the years 1 to 9999."""
+    return F.when(epoch_millis.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(epoch_millis))
 
 
 def to_json_object(*cols: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions.events import decode_utf8, event_time, parse_edit_event, to_json_object
+from tallystream.functions.events import decode_utf8, event_time, json_object, to_json_object, typed_field
 from tallystream.schemas import EDIT_EVENT
 
 EDIT_FIELDS = [f.name for f in EDIT_EVENT.fields]
@@ -21,13 +21,48 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return records.select(decode_utf8(F.col("value")).alias("value"), F.col("timestamp"))
 
 
-def parse_edit_events(messages: DataFrame, col: str = "value") -> DataFrame:
-    """One row per message with the thirteen edit fields; unparseable payloads give nulls."""
+def read_edit_records(records: DataFrame, col: str = "value") -> DataFrame:
+    """Records with their payload read: all own columns, then ``edit`` and ``reason``.
+
+    ``edit`` holds the thirteen fields, each null if it is missing or of another JSON type.
+    ``reason`` says why a record can't be used: ``unparseable``, ``no title``,
+    ``no byteDiff`` or ``no timestamp``, the first that applies; null for a usable one.
+    """
     text = F.col(col)
-    if dict(messages.dtypes).get(col) == "binary":
+    if dict(records.dtypes).get(col) == "binary":
         text = decode_utf8(text)
-    return messages.select(parse_edit_event(text).alias("e")).select(
-        *[F.col("e")[name].alias(name) for name in EDIT_FIELDS])
+    # One generated row per record: filters on the fields then can't move below the
+    # parsing, where it would run a second time.
+    parsed = records.select("*", F.explode(F.array(json_object(text))).alias("_json"))
+    fields = F.struct(*[typed_field(F.col("_json"), field) for field in EDIT_EVENT.fields])
+    reason = F.when(F.col("_json").isNull(), "unparseable")
+    for needed in ("title", "byteDiff", "timestamp"):
+        reason = reason.when(F.col("edit")[needed].isNull(), f"no {needed}")
+    return parsed.select(*records.columns, fields.alias("edit"), "_json").select(
+        *records.columns, "edit", reason.alias("reason"))
+
+
+def parse_edit_events(messages: DataFrame, col: str = "value") -> DataFrame:
+    """One row per message with the thirteen edit fields; a payload that isn't one JSON object gives nulls."""
+    return read_edit_records(messages, col).select("edit.*")
+
+
+def usable_edits(records: DataFrame) -> DataFrame:
+    """Each usable edit event once: its thirteen fields and ``event_time``.
+
+    Events equal in all fields are one event that was sent again, however much later.  In a
+    stream the state holds a digest of each event, not the event.
+    """
+    edits = read_edit_records(records).where("reason IS NULL").select("edit.*")
+    digest = F.unhex(F.sha2(to_json_object(*EDIT_FIELDS), 256))
+    return (edits.withColumn("_digest", digest).dropDuplicates(["_digest"])
+            .select(*EDIT_FIELDS, event_time(F.col("timestamp")).alias("event_time")))
+
+
+def unusable_records(records: DataFrame) -> DataFrame:
+    """Records that hold no usable edit: where they came from, the reason, and the payload as text."""
+    return (read_edit_records(records).where("reason IS NOT NULL")
+            .select("topic", "partition", "offset", "reason", decode_utf8(F.col("value")).alias("payload")))
 
 
 def filter_article_edits(edits: DataFrame) -> DataFrame:

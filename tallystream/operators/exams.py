@@ -115,3 +115,62 @@ def course_pass_rates(joined: DataFrame) -> DataFrame:
                  F.count_distinct("student_id").alias("students"))
             .withColumn("pass_rate", F.col("passed") / F.col("exams"))
             .orderBy("course_id", "course_name"))
+
+
+def _listings(courses: DataFrame) -> DataFrame:
+    """Distinct course rows with ``copies``, how often each is listed."""
+    return (courses.where("course_id IS NOT NULL").groupBy("course_id", "course_name", "mark_max", "mark_min")
+            .agg(F.count("*").cast("int").alias("copies")))
+
+
+def _per_listing(report: DataFrame) -> DataFrame:
+    """Repeat each row once per listing of its course."""
+    return report.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).drop("copy", "copies")
+
+
+def first_attempt_pass_rates(results: DataFrame, courses: DataFrame) -> DataFrame:
+    """Per course row: how many students pass at their first attempt, and the mean points of retakes.
+
+    Lines of one student, course and date are one attempt, scored with the most points.
+    Lines without student, course or real date are left out.
+    """
+    attempts = (parse_exam_dates(results).where("student_id IS NOT NULL AND exam_date IS NOT NULL")
+                .groupBy("student_id", "course_id", "exam_date").agg(F.max("exam_points").alias("points")))
+    first = F.min(F.struct("exam_date", "points"))["points"]
+    students = attempts.groupBy("student_id", "course_id").agg(
+        first.alias("first"), (F.count("*") - 1).alias("retakes"),
+        F.count("points").alias("scored"), F.coalesce(F.sum("points"), F.lit(0)).alias("total"))
+    scored = F.sum(F.col("scored") - F.col("first").isNotNull().cast("int"))
+    total = F.sum(F.col("total") - F.coalesce("first", F.lit(0)))
+    rates = (students.join(_listings(courses), "course_id")
+             .groupBy("course_id", "course_name", "mark_max", "mark_min", "copies")
+             .agg(F.count("*").alias("first_attempts"),
+                  F.count_if(passes(F.col("first"), F.col("mark_min"))).alias("first_passes"),
+                  F.sum("retakes").alias("retakes"), F.try_divide(total, scored).alias("mean_retake_points")))
+    return _per_listing(rates).select(
+        "course_id", "course_name", "first_attempts", "first_passes",
+        (F.col("first_passes") / F.col("first_attempts")).alias("first_pass_rate"),
+        "retakes", "mean_retake_points")
+
+
+def judge_result_lines(results: DataFrame, courses: DataFrame) -> DataFrame:
+    """Result lines with the ``reason`` why a transcript can't use them; null for usable ones."""
+    known = courses.select("course_id", F.lit(True).alias("known")).where("course_id IS NOT NULL").distinct()
+    reason = (F.when(F.col("student_id").isNull(), "no student").when(F.col("exam_points").isNull(), "no points")
+              .when(F.col("exam_date").isNull(), "no date").when(F.col("known").isNull(), "unknown course"))
+    lines = parse_exam_dates(results)
+    return lines.join(known, "course_id", "left").select(*lines.columns, reason.alias("reason"))
+
+
+def student_transcripts(results: DataFrame, courses: DataFrame) -> DataFrame:
+    """Per student and course row: attempts, best score and the date of the first pass.
+
+    Lines of one student, course and date are one attempt, scored with the most points.
+    """
+    attempts = results.groupBy("student_id", "course_id", "exam_date").agg(F.max("exam_points").alias("points"))
+    listed = attempts.join(_listings(courses), "course_id")
+    passed = passes(F.col("points"), F.col("mark_min"))
+    transcripts = listed.groupBy("student_id", "course_id", "course_name", "mark_max", "mark_min", "copies").agg(
+        F.count("*").alias("attempts"), F.max("points").alias("best_points"),
+        F.min(F.when(passed, F.col("exam_date"))).alias("first_passed"))
+    return _per_listing(transcripts).drop("course_name")

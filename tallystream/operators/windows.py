@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import WHITESPACE, normalize_token, split_drop_trailing, split_keep_trailing
@@ -66,11 +66,9 @@ def sliding_word_counts_with_zeros(counts: DataFrame, slide: str = "2 hours",
 
     ``counts`` are the rows of ``sliding_word_counts``.  ``horizon`` is the last
     window end to report and defaults to the largest window end in ``counts``.
-    Missing windows get count 0.  The grid of (word, window end) pairs is
-    merged with the counts by an aggregation rather than a join, so no side is
-    broadcast and hot words pre-aggregate before the shuffle.
+    Missing windows get count 0.  Only the counts are shuffled: each row then fills the
+    gap up to the next window of its word.
     """
-    ends = counts.select("word", "window_end", "count")
     if horizon is None:
         # The largest window end, carried as epoch microseconds so that no
         # time-zone conversion happens on its way through Python.
@@ -81,12 +79,11 @@ def sliding_word_counts_with_zeros(counts: DataFrame, slide: str = "2 hours",
     else:
         horizon = F.lit(horizon)
     step = F.expr(f"INTERVAL {slide}")
-    first = ends.groupBy("word").agg(F.min("window_end").alias("first_end"))
-    grid = first.select("word",
-                        F.explode(F.sequence("first_end", horizon, step)).alias("window_end"),
-                        F.lit(0).cast("bigint").alias("count"))
-    merged = (grid.unionByName(ends.where(F.col("window_end") <= horizon))
-              .groupBy("word", "window_end")
-              .agg(F.sum("count").alias("count")))
-    return merged.select("word", (F.col("window_end") - F.expr(f"INTERVAL {length}")).alias("window_start"),
-                         "window_end", "count")
+    following = F.lead("window_end").over(Window.partitionBy("word").orderBy("window_end"))
+    known = (counts.where(F.col("window_end") <= horizon)
+             .select("word", "count", F.col("window_end").alias("own_end"),
+                     F.coalesce(following - step, horizon).alias("last_end")))
+    filled = known.select("word", "count", F.posexplode(F.sequence("own_end", "last_end", step))
+                          .alias("gap", "window_end"))
+    return filled.select("word", (F.col("window_end") - F.expr(f"INTERVAL {length}")).alias("window_start"),
+                         "window_end", F.when(F.col("gap") == 0, F.col("count")).otherwise(0).alias("count"))

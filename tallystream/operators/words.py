@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import (
@@ -85,6 +85,23 @@ def remove_stop_words(tokens: DataFrame, stop_words: DataFrame | Iterable[str] |
     return kept.where(~F.col(col).isin(entries)) if entries else kept
 
 
+def file_keywords(lines: DataFrame, stop_words: DataFrame | Iterable[str] | None = None,
+                  per_file: int = 10, col: str = "value") -> DataFrame:
+    """The ``per_file`` words of each ``path`` that set it apart from the other files, best first.
+
+    A word scores its count in the file times the logarithm of (files with words / files
+    with this word), rounded to six decimals; equal scores rank by word.
+    """
+    words = F.explode(F.transform(split_drop_trailing(col, WHITESPACE), normalize_token)).alias("word")
+    counts = remove_stop_words(lines.select("path", words), stop_words).groupBy("path", "word").count()
+    files = counts.agg(F.count_distinct("path")).first()[0]
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    score = F.round(F.col("count") * F.ln(F.lit(files) / F.col("files")), 6)
+    order = Window.partitionBy("path").orderBy(F.col("score").desc(), "word")
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= per_file).select("path", "rank", "word", "count", "score"))
+
+
 def count_tokens(tokens: DataFrame, col: str = "word", name: str = "count") -> DataFrame:
     """One row per distinct token with its number of occurrences (bigint)."""
     return tokens.groupBy(col).agg(F.count(F.lit(1)).alias(name))

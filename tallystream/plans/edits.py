@@ -119,13 +119,13 @@ def edit_bytes_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB restatements of the queries above, over views named after the tables.
 # Payloads parsed field by field; a field of another JSON type, or a payload
-# that is not a JSON object, gives null.
+# that is not a JSON object, gives null.  The record stays beside its fields as r.
 PARSED_EDITS_SQL = r"""
 WITH payloads AS (
-  SELECT CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j
-  FROM (SELECT decode(value) AS v FROM edit_feed)
+  SELECT r, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j
+  FROM (SELECT decode(value) AS v, edit_feed AS r FROM edit_feed)
 ), parsed AS (
-  SELECT
+  SELECT r, j,
     CASE WHEN json_type(j, '$.botEdit') = 'BOOLEAN' THEN CAST(json_extract(j, '$.botEdit') AS BOOLEAN) END AS botEdit,
     CASE WHEN json_type(j, '$.byteDiff') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.byteDiff') AS BIGINT) END AS byteDiff,
     CASE WHEN json_type(j, '$.channel') = 'VARCHAR' THEN json_extract_string(j, '$.channel') END AS channel,
@@ -143,9 +143,9 @@ WITH payloads AS (
 )
 """
 
-PARSE_EDIT_EVENTS_SQL = PARSED_EDITS_SQL + "SELECT * FROM parsed"
+PARSE_EDIT_EVENTS_SQL = PARSED_EDITS_SQL + "SELECT * EXCLUDE (r, j) FROM parsed"
 
-FILTER_ARTICLE_EDITS_SQL = PARSED_EDITS_SQL + "SELECT * FROM parsed WHERE title IS NOT NULL AND NOT contains(title, ':')"
+FILTER_ARTICLE_EDITS_SQL = PARSED_EDITS_SQL + "SELECT * EXCLUDE (r, j) FROM parsed WHERE title IS NOT NULL AND NOT contains(title, ':')"
 
 WITH_EVENT_TIME_SQL = PARSED_EDITS_SQL + """
 SELECT title, "user", byteDiff, "timestamp", make_timestamptz("timestamp" * 1000) AS event_time FROM parsed

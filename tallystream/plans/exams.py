@@ -63,11 +63,17 @@ def student_percentage_lookup(spark: SparkSession, tables_dir: str) -> DataFrame
     return ordering.lookup_by_key(report, "student_id", student)
 
 
-
 def course_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per course listing: exams sat, passed, pass rate and distinct students."""
     return exams.course_pass_rates(_joined(spark, tables_dir))
 
+
+def first_attempt_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course listing, the pass rate of first attempts and the mean points of retakes."""
+    return exams.first_attempt_pass_rates(load_table(spark, tables_dir, "exam_results"),
+                                          load_table(spark, tables_dir, "courses"))
+
+
 # DuckDB restatements of the queries above, over views named after the tables.
 # Each result joined to every course row of its id; dates read day-first.
 JOINED_RESULTS_SQL = r"""
@@ -135,3 +141,30 @@ SELECT course_id, course_name, count(*) AS exams,
 FROM joined WHERE student_id IS NOT NULL
 GROUP BY course_id, course_name
 """
+
+# Lines of one student, course and day are one attempt.
+ATTEMPTS_SQL = r"""
+WITH lines AS (
+  SELECT student_id, course_id, CAST(try_strptime(trim(exam_date), '%d/%m/%Y') AS DATE) AS exam_date, exam_points
+  FROM exam_results WHERE student_id IS NOT NULL AND course_id IS NOT NULL
+), attempts AS (
+  SELECT student_id, course_id, exam_date, max(exam_points) AS points
+  FROM lines WHERE exam_date IS NOT NULL GROUP BY ALL
+), listed AS (SELECT *, row_number() OVER () AS listing FROM courses)
+"""
+
+FIRST_ATTEMPT_PASS_RATES_SQL = ATTEMPTS_SQL + """, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id, course_id ORDER BY exam_date) AS attempt FROM attempts
+)
+SELECT course_id, any_value(course_name) AS course_name, count(*) FILTER (WHERE attempt = 1) AS first_attempts,
+       count(*) FILTER (WHERE attempt = 1 AND points > mark_min) AS first_passes,
+       count(*) FILTER (WHERE attempt = 1 AND points > mark_min) / count(*) FILTER (WHERE attempt = 1) AS first_pass_rate,
+       count(*) FILTER (WHERE attempt > 1) AS retakes, avg(points) FILTER (WHERE attempt > 1) AS mean_retake_points
+FROM numbered JOIN listed USING (course_id) GROUP BY course_id, listing
+"""
+
+STUDENT_TRANSCRIPTS_SQL = ATTEMPTS_SQL.replace("WHERE exam_date IS NOT NULL", "WHERE exam_date IS NOT NULL AND exam_points IS NOT NULL") + """
+SELECT student_id, course_id, mark_max, mark_min, count(*) AS attempts, max(points) AS best_points,
+       min(exam_date) FILTER (WHERE points > mark_min) AS first_passed
+FROM attempts JOIN listed USING (course_id) GROUP BY student_id, course_id, listing, mark_max, mark_min
+"""

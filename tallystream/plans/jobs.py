@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystream.operators import exams, words
+from tallystream.operators import edit_reports, exams, words
 from tallystream.sinks.files import write_counts_csv, write_counts_text
 from tallystream.sources.files import read_courses_csv, read_exam_results_csv, read_text_lines
 
@@ -54,3 +54,23 @@ def word_count_sql_to_csv_job(spark: SparkSession, input_path: str, output_path:
     counts = words.word_count_sql(read_text_lines(spark, input_path, with_path=False), delim, view)
     write_counts_csv(counts.withColumnRenamed("wc", "count"), output_path)
     return counts
+
+
+def article_summary_job(records: DataFrame, output_path: str) -> None:
+    """Save one row per article of a recorded edit feed as a Parquet table."""
+    edit_reports.article_summary(edit_reports.article_events(records)).write.parquet(output_path)
+
+
+def student_transcript_job(spark: SparkSession, results_path: str, courses_path: str,
+                           output_path: str, unusable_path: str) -> None:
+    """Save every student's transcript, and the result lines that can't be used with the reason."""
+    lines = exams.judge_result_lines(read_exam_results_csv(spark, results_path),
+                                     courses := read_courses_csv(spark, courses_path))
+    lines.where("reason IS NOT NULL").write.parquet(unusable_path)
+    exams.student_transcripts(lines.where("reason IS NULL"), courses).write.parquet(output_path)
+
+
+def file_keywords_job(spark: SparkSession, input_path: str, stop_words: DataFrame, output_path: str,
+                      per_file: int = 10) -> None:
+    """Save the words that best set each file under ``input_path`` apart from the others."""
+    words.file_keywords(read_text_lines(spark, input_path), stop_words, per_file).write.parquet(output_path)

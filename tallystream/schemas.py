@@ -56,11 +56,3 @@ TOPIC_RECORD = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
 ])
-
-# A text file as listed in a table of landed files.
-TEXT_FILE = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modified_at", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.StringType()),
-])

@@ -9,11 +9,11 @@ from tallystream.sources.files import (
     read_typed_csv,
 )
 from tallystream.sources.streams import read_text_stream
-from tallystream.sources.tables import load_table, stream_table
+from tallystream.sources.tables import load_table
 from tallystream.sources.topics import check_subscribe_type, read_topic_archive, read_topic_stream
 
 __all__ = [
     "read_counts_csv", "read_counts_text", "read_courses_csv", "read_exam_results_csv",
-    "read_text_lines", "read_typed_csv", "read_text_stream", "load_table", "stream_table",
+    "read_text_lines", "read_typed_csv", "read_text_stream", "load_table",
     "check_subscribe_type", "read_topic_archive", "read_topic_stream",
 ]

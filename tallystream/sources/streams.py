@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # How old a file in a watched folder may be, relative to the newest one,
-# before the folder stream ignores it; large, so that no landed file is skipped.
+# before the folder stream ignores and forgets it; large, so that no landed file is skipped.
 MAX_FILE_AGE = "36500d"
 
 
 def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                     with_path: bool = False) -> DataFrame:
+                     with_path: bool = False, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Stream the lines of files as they appear under ``path``, sub-folders included.
 
     Files already present are read first, oldest modification time first.
     Each file is read once, even across restarts on one checkpoint.  With
     ``max_files_per_trigger`` = 1 every micro-batch holds exactly one file.
+
+    The stream remembers the name of each file that is younger than ``max_file_age``
+    (such as ``"30d"``).  Set it where a folder is watched for long and files never arrive
+    later than that; by default none is forgotten.
     """
     reader = (spark.readStream
               .option("recursiveFileLookup", "true")
-              .option("maxFileAge", MAX_FILE_AGE)
+              .option("maxFileAge", max_file_age)
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

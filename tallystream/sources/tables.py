@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -13,12 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` of ``tables_dir`` as a batch DataFrame."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` of ``tables_dir`` read as a file stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)

@@ -26,22 +26,29 @@ def check_subscribe_type(subscribe_type: str) -> str:
     return subscribe_type
 
 
+def topic_options(servers: str, subscribe_type: str, topics: str, starting_offsets: str = "latest",
+                  client_options: dict[str, str] | None = None,
+                  source_options: dict[str, str] | None = None) -> dict[str, str]:
+    """Options of the Kafka source; client settings get the ``kafka.`` prefix that it expects."""
+    client = {key if key.startswith("kafka.") else f"kafka.{key}": value
+              for key, value in (client_options or {}).items()}
+    return {"kafka.bootstrap.servers": servers, check_subscribe_type(subscribe_type): topics,
+            "startingOffsets": starting_offsets, **client, **(source_options or {})}
+
+
 def read_topic_stream(spark: SparkSession, servers: str, subscribe_type: str, topics: str,
                       starting_offsets: str = "latest",
-                      client_options: dict[str, str] | None = None) -> DataFrame:
+                      client_options: dict[str, str] | None = None,
+                      source_options: dict[str, str] | None = None) -> DataFrame:
     """Stream records of a broker's topics by assignment, subscription or pattern.
 
-    ``client_options`` are passed to the client with the ``kafka.`` prefix.
-    Reading starts at ``starting_offsets`` (latest by default).  Needs the
-    Kafka connector on the classpath.
+    ``client_options`` go to the client, ``source_options`` to Spark's source, such as
+    ``maxOffsetsPerTrigger``, which bounds a micro-batch when a backlog is read.  Reading
+    starts at ``starting_offsets`` (latest by default).  Needs the Kafka connector on the
+    classpath.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option(check_subscribe_type(subscribe_type), topics)
-              .option("startingOffsets", starting_offsets))
-    for key, value in (client_options or {}).items():
-        reader = reader.option(key if key.startswith("kafka.") else f"kafka.{key}", value)
-    return reader.load()
+    return spark.readStream.format("kafka").options(**topic_options(
+        servers, subscribe_type, topics, starting_offsets, client_options, source_options)).load()
 
 
 def subscription_filter(subscribe_type: str, topics: str):

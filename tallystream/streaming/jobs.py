@@ -19,6 +19,8 @@ from tallystream.operators.edits import (
     edit_bytes_by_title,
     order_edits_by_magnitude,
     parse_edit_events,
+    unusable_records,
+    usable_edits,
 )
 from tallystream.operators.windows import finalized_word_counts, tumbling_word_counts
 from tallystream.operators.words import count_tokens, tokenize, word_count
@@ -43,7 +45,8 @@ def topic_records(spark: SparkSession, servers: str | None, subscribe_type: str,
                   archive: str | None = None, starting_offsets: str = "earliest",
                   client_options: dict[str, str] | None = None,
                   max_files_per_trigger: int | None = None,
-                  archive_glob: str | None = None) -> DataFrame:
+                  archive_glob: str | None = None,
+                  source_options: dict[str, str] | None = None) -> DataFrame:
     """Topic-record stream from a broker, or replayed from a record archive folder.
 
     ``archive_glob`` narrows the archive to matching file names.
@@ -52,7 +55,8 @@ def topic_records(spark: SparkSession, servers: str | None, subscribe_type: str,
     if archive:
         return read_topic_archive(spark, archive, subscribe_type, topics, file_glob=archive_glob,
                                   max_files_per_trigger=max_files_per_trigger)
-    return read_topic_stream(spark, servers, subscribe_type, topics, starting_offsets, client_options)
+    return read_topic_stream(spark, servers, subscribe_type, topics, starting_offsets, client_options,
+                             source_options)
 
 
 def feed_word_count_console_job(spark: SparkSession, servers: str | None, subscribe_type: str,
@@ -182,3 +186,36 @@ def edit_feed_publish_job(events: DataFrame, topic: str, checkpoint: str, server
     if archive_out:
         return publish_to_archive(events, archive_out, topic, checkpoint, trigger)
     return publish_json_events(events, topic, servers, checkpoint, client_options, trigger)
+
+
+def edit_feed_ingest_job(spark: SparkSession, servers: str | None, subscribe_type: str, topics: str,
+                         checkpoint: str, events_path: str, unusable_path: str,
+                         client_options: dict[str, str] | None = None, archive: str | None = None,
+                         trigger: str | None = None,
+                         archive_glob: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Land a topic of edits as a typed table that holds each event once, and set unusable records aside.
+
+    Returns two running queries, one per table.  Each keeps its progress under
+    ``checkpoint``, so a restart neither loses nor repeats an event.  An event that is sent
+    again is recognized however late, so the state grows by one digest per event.
+    """
+    records = topic_records(spark, servers, subscribe_type, topics, archive,
+                            client_options=client_options, archive_glob=archive_glob)
+    return (append_to_parquet(usable_edits(records), events_path, f"{checkpoint}/events", trigger),
+            append_to_parquet(unusable_records(records), unusable_path, f"{checkpoint}/unusable", trigger))
+
+
+def edit_dead_letter_job(spark: SparkSession, servers: str | None, subscribe_type: str, topics: str,
+                         dead_letter_topic: str, checkpoint: str,
+                         client_options: dict[str, str] | None = None, archive: str | None = None,
+                         archive_out: str | None = None, trigger: str | None = None,
+                         archive_glob: str | None = None) -> StreamingQuery:
+    """Publish each unusable edit record, with its origin and the reason, to a dead-letter topic.
+
+    With ``archive_out`` the records go to a topic-record archive instead of the broker.
+    """
+    letters = unusable_records(topic_records(spark, servers, subscribe_type, topics, archive,
+                                             client_options=client_options, archive_glob=archive_glob))
+    if archive_out:
+        return publish_to_archive(letters, archive_out, dead_letter_topic, checkpoint, trigger)
+    return publish_json_events(letters, dead_letter_topic, servers, checkpoint, client_options, trigger)

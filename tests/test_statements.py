@@ -5,7 +5,7 @@ import os
 import pytest
 
 from row_compare import as_multiset, duckdb_rows, normalized
-from tallystream.plans import edits, exams, feeds, words
+from tallystream.plans import edit_reports, edits, exams, feeds, words
 
 PAIRS = [
     (exams.join_results_courses, exams.JOIN_RESULTS_COURSES_SQL),
@@ -17,6 +17,7 @@ PAIRS = [
     (exams.failed_student_courses, exams.FAILED_STUDENT_COURSES_SQL),
     (exams.student_percentage_lookup, exams.STUDENT_PERCENTAGE_LOOKUP_SQL),
     (exams.course_pass_rates, exams.COURSE_PASS_RATES_SQL),
+    (exams.first_attempt_pass_rates, exams.FIRST_ATTEMPT_PASS_RATES_SQL),
     (words.tokenize, words.TOKENIZE_SQL),
     (words.tokenize_keep_trailing, words.TOKENIZE_KEEP_TRAILING_SQL),
     (words.trim_tokens, words.TRIM_TOKENS_SQL),
@@ -46,6 +47,12 @@ PAIRS = [
     (edits.finalized_edit_bytes_by_title, edits.FINALIZED_EDIT_BYTES_SQL),
     (edits.bot_edit_share, edits.BOT_EDIT_SHARE_SQL),
     (edits.edit_bytes_top_titles, edits.TOP_TITLES_SQL),
+    (edit_reports.edit_feed_ingest_job, edit_reports.LANDED_EDITS_SQL),
+    (edit_reports.edit_dead_letter_job, edit_reports.UNUSABLE_RECORDS_SQL),
+    (edit_reports.article_summary_job, edit_reports.ARTICLE_SUMMARY_SQL),
+    (edit_reports.undone_edits, edit_reports.UNDONE_EDITS_SQL),
+    (edit_reports.user_edit_sessions, edit_reports.USER_EDIT_SESSIONS_SQL),
+    (edit_reports.edit_publish_delay, edit_reports.PUBLISH_DELAY_SQL),
 ]
 
 # Queries whose row order is part of the result.

@@ -5,7 +5,7 @@ import pytest
 
 from tallystream.operators import edits
 from tallystream.schemas import EDIT_EVENT, TOPIC_RECORD
-from tallystream.sources.topics import check_subscribe_type, read_topic_archive
+from tallystream.sources.topics import check_subscribe_type, read_topic_archive, topic_options
 from tallystream.streaming import jobs
 from tallystream.streaming.runs import run_to_end
 
@@ -64,3 +64,10 @@ def test_published_events_read_back_as_keyless_json_records(spark, scratch):
     row = records.collect()[0]
     assert row.key is None and row.topic == "article-edits"
     assert [tuple(r) for r in edits.parse_edit_events(records).collect()] == [tuple(events.first())]
+
+
+def test_client_settings_get_a_prefix_and_source_settings_do_not():
+    got = topic_options("broker:9092", "subscribe", "edits", client_options={"security.protocol": "SSL"},
+                        source_options={"maxOffsetsPerTrigger": "1000"})
+    assert got == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "edits", "startingOffsets": "latest",
+                   "kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "1000"}
