@@ -27,8 +27,10 @@ FREQUENT = 1e-4
 # Each value of a sketch marks one of 128 bits.  Unrelated sketches have 20 marks in common,
 # similar ones at least 30; this leaves room for chance.
 LEAST_MARKS = 25
-# Members of a list that are compared in one go.
-BLOCK = 256
+# Members of a list that are compared in one go, by the buckets that their values fall into.
+BLOCK, BUCKETS = 256, 1024
+# Parts that the blocks of one list are dealt out to.
+SHARES = 16
 
 
 def _least_share(similarity: float) -> float:
@@ -209,28 +211,39 @@ def _across(lists: DataFrame, labels: DataFrame, sets: DataFrame, similarity: fl
     block = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("members") / BLOCK)).alias("block")
     blocks = cut_lineage(
         placed.join(mixed, "value").join(sets.select("set_key", "hashes"), "set_key")
-        .groupBy("value", block, (F.col("label") != F.col("main")).alias("apart"))
+        .groupBy("value", (F.col("label") != F.col("main")).alias("apart"), block)
         .agg(F.collect_list(F.struct("set_key", "label", "hashes")).alias("own")))
-    met = (blocks.where("apart").select("value", F.col("own").alias("x"))
-           .join(blocks.select("value", F.col("own").alias("y")), "value"))
+    # The blocks are few bytes but much work.  Spark merges small partitions unless their
+    # number is given.  Two blocks apart meet once.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    x = (blocks.where("apart").select("value", F.col("block").alias("x_block"), F.col("own").alias("x"),
+                                      F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+         .repartition(tasks, "value", "share"))
+    y = (blocks.select("value", "apart", "block", F.col("own").alias("y"),
+                       F.pmod("block", F.lit(SHARES)).cast("int").alias("share"))
+         .repartition(tasks, "value", "share"))
+    met = x.join(y, ["value", "share"]).where("NOT apart OR x_block <= block")
+
+    def members(block: pa.StructArray) -> tuple[list[bytes], np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+        sketches = [np.frombuffer(h, np.uint64) for h in block.field("hashes").to_pylist()]
+        sizes = np.array([len(sketch) for sketch in sketches])
+        buckets = np.zeros((len(sizes), BUCKETS), np.float32)
+        buckets[np.repeat(np.arange(len(sizes)), sizes), np.concatenate(sketches) % np.uint64(BUCKETS)] = 1
+        labels = np.frombuffer(b"".join(block.field("label").to_pylist()), "S16")
+        return block.field("set_key").to_pylist(), labels, sketches, sizes, buckets
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                x, y = (batch.column(i)[row].as_py() for i in (0, 1))
-                sizes = np.array([len(m["hashes"]) // 8 for m in y])
-                owners = np.repeat(np.arange(len(y)), sizes)
-                flat = np.frombuffer(b"".join(m["hashes"] for m in y), np.uint64)
-                pairs = set()
-                for one in x:
-                    own = np.frombuffer(one["hashes"], np.uint64)
-                    common = np.bincount(owners[np.isin(flat, own)], minlength=len(y))
-                    for i in np.flatnonzero(common >= least / 2 * np.maximum(sizes, len(own))):
-                        if y[i]["label"] != one["label"] and _estimate(
-                                own, np.frombuffer(y[i]["hashes"], np.uint64)) >= least:
-                            pairs.add(tuple(sorted((one["set_key"], y[i]["set_key"]))))
+                (keys, labels, sketches, sizes, buckets), (
+                    other_keys, other_labels, other_sketches, other_sizes, other_buckets) = (
+                    members(batch.column(side)[row].values) for side in (0, 1))
+                maybe = ((buckets @ other_buckets.T >= least / 2 * np.maximum.outer(sizes, other_sizes))
+                         & (labels[:, None] != other_labels))
+                pairs = {tuple(sorted((keys[i], other_keys[j]))) for i, j in np.argwhere(maybe)
+                         if _estimate(sketches[i], other_sketches[j]) >= least}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
+                    [pa.array([pair[i] for pair in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
 
     return direct.union(met.select("x", "y").mapInArrow(compare, "a binary, b binary")).distinct()
 
