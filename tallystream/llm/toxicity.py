@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,15 @@ from tallystream.llm.frames import named
 
 # Examples kept of each class (clean, toxic), picked by hash; other labelled rows only count.
 EXAMPLES = (6000, 1500)
-MAX_TERMS = 512
 NEIGHBOURS = 15
 THRESHOLD = 0.7
 
-# A term must tell the classes apart by this much (log-likelihood ratio) to be kept.
-_MIN_EVIDENCE = 12.0
-_COVER = 2
-_BLOCK = 64
+# A term's frequencies in the classes count as if it had been seen this often more, at the
+# rate of the whole sample, so that rare terms don't pass for telling ones.
+_PRIOR_COUNT = 10
+# The most frequent terms are compared by matrix, the others through their postings.
+_FREQUENT = 2048
+_BATCH = 16
 _MAX_WORDS = 400_000
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
@@ -31,166 +34,136 @@ def word_terms(word: str) -> list[str]:
     return [f"{word}$", *(word[:i] for i in range(4, min(len(word), 8) + 1))]
 
 
-def _evidence(with_1: np.ndarray, n1: int, with_0: np.ndarray, n0: int) -> np.ndarray:
-    """Log-likelihood ratio of terms that are more frequent in class 1 than in class 0; else 0."""
-    both = (with_0 + with_1) / (n0 + n1)
-    total = np.zeros(len(both))
-    for k, n, p in ((with_1, n1, both), (n1 - with_1, n1, 1 - both),
-                    (with_0, n0, both), (n0 - with_0, n0, 1 - both)):
-        total += 2 * k * np.log(np.maximum(k, 1e-9) / np.maximum(n * p, 1e-9))
-    return np.where(with_1 * n0 > with_0 * n1, total, 0.0)
-
-
-def _telling_terms(texts: list[str], toxic: list[int]) -> list[str]:
-    """Terms that occur more often in toxic examples than chance explains, best first.
-
-    An example stops counting once it holds ``_COVER`` chosen terms.  Otherwise the
-    other words of a toxic text with many copies would pass for evidence.
-    """
-    words = [set(_WORDS(text.lower())) for text, label in zip(texts, toxic) if label]
-    frequent = Counter()
-    for own in words:
-        frequent.update({t for w in own for t in word_terms(w)})
-    terms = sorted(t for t, n in frequent.items() if n > 2)
-    place = {t: i for i, t in enumerate(terms)}
-    left, clean = np.array([frequent[t] for t in terms], float), np.zeros(len(terms))
-    of_word: dict[str, tuple[int, ...]] = {}
-    for text, label in zip(texts, toxic):
-        if not label:
-            own = set(_WORDS(text.lower()))
-            for word in (w for w in own if w not in of_word):
-                of_word[word] = tuple(place[t] for t in word_terms(word) if t in place)
-            clean[list(set().union(*map(of_word.__getitem__, own)))] += 1
-    open_1, n0 = sum(toxic), len(toxic) - sum(toxic)
-    telling = np.flatnonzero(_evidence(left, open_1, clean, n0) >= _MIN_EVIDENCE / 2)
-    terms, left, clean = [terms[i] for i in telling], left[telling], clean[telling]
-    place = {t: i for i, t in enumerate(terms)}
-    held = [sorted({place[t] for w in own for t in word_terms(w) if t in place}) for own in words]
-    holders: list[list[int]] = [[] for _ in terms]
-    for n, row in enumerate(held):
-        for i in row:
-            holders[i].append(n)
-    covered: Counter = Counter()
-    chosen: list[str] = []
-    while terms and open_1 and len(chosen) < MAX_TERMS:
-        strength = _evidence(left, open_1, clean, n0)
-        best = int(strength.argmax())
-        if strength[best] < _MIN_EVIDENCE:
-            break
-        chosen.append(terms[best])
-        for n in holders[best]:
-            covered[n] += 1
-            if covered[n] == _COVER:
-                left[held[n]] -= 1
-                open_1 -= 1
-        # Terms that extend each other say the same; only the best stays.
-        for i, term in enumerate(terms):
-            if term.startswith(terms[best]) or terms[best].startswith(term):
-                left[i] = 0
-                clean[i] = n0
-    return chosen
+def _contrast(with_1: np.ndarray, n1: int, with_0: np.ndarray, n0: int) -> np.ndarray:
+    """Squared log ratio of each term's frequencies in the two classes; 1 if there is one class."""
+    if not n1 or not n0:
+        return np.ones(len(with_1))
+    prior_1, prior_0 = _PRIOR_COUNT * n1 / (n1 + n0), _PRIOR_COUNT * n0 / (n1 + n0)
+    return (np.log((with_1 + prior_1) / (n1 + prior_1)) - np.log((with_0 + prior_0) / (n0 + prior_0))) ** 2
 
 
 class NeighbourIndex:
-    """Labelled examples in an inverted index whose postings know each block's highest weight.
+    """Labelled examples as TF-IDF vectors over all their words and word beginnings.
 
+    Most words of a text have nothing to do with toxicity.  A term's weight therefore also
+    grows with the contrast between its frequencies in toxic and in clean examples.
     ``weights`` give the share of each class among all labelled rows, so that votes
     stand for the whole table although both classes are sampled alike.
     """
 
     def __init__(self, examples: list[tuple[int, str, int]], weights: dict[int, float]):
         self.ids = [i for i, _, _ in examples]
-        texts, labels = [t for _, t, _ in examples], [y for _, _, y in examples]
-        per_class = Counter(labels)
-        terms = _telling_terms(texts, labels) if len(per_class) == 2 else []
-        self.terms = {term: n for n, term in enumerate(terms)}
+        labels = np.array([y for _, _, y in examples], int)
+        per_class = Counter(labels.tolist())
+        self.toxic = labels.astype(float)
+        self.votes = np.array([weights[y] / per_class[y] for y in labels.tolist()])
+        self.terms: dict[str, int] = {}
         self._of_word: dict[str, tuple[int, ...]] = {}
-        self._scores: dict[tuple, tuple[float, list[int]]] = {}
-
-        counts = [self._counts(t) for t in texts]
-        df = np.zeros(len(terms))
-        for row in counts:
-            df[list(row)] += 1
-        self.idf = np.log((1 + len(texts)) / (1 + df)) + 1
-        votes = np.array([weights[y] / per_class[y] for y in labels])
-        self.toxic, self.votes = np.array(labels, float), votes
-        bare = np.array([not row for row in counts], bool)
-        # Documents without any term are alike: their share of toxic ones is their score.
-        self.bare_score = self._share(self.toxic[bare], votes[bare])
-
-        postings: list[list[tuple[int, float]]] = [[] for _ in terms]
-        for n, row in enumerate(counts):
-            for term, weight in zip(*self._vector(row)):
-                postings[term].append((n, weight))
-        blocks = -(-len(texts) // _BLOCK)
-        self.block_max = np.zeros((len(terms), blocks))
-        self.postings = []
-        for term, rows in enumerate(postings):
-            where = np.array([n for n, _ in rows], int)
-            weight = np.array([w for _, w in rows], float)
-            np.maximum.at(self.block_max[term], where // _BLOCK, weight)
-            self.postings.append((where, weight,
-                                  np.searchsorted(where, np.arange(blocks + 1) * _BLOCK)))
-        self._of_word.clear()  # the index travels to the workers without what it remembers
+
+        parts = []
+        for at in range(0, len(examples), _BATCH):
+            rows, terms, counts = self._counts([t for _, t, _ in examples[at:at + _BATCH]], learn=True)
+            parts.append(((rows + at).astype(np.int32), terms.astype(np.int32), counts.astype(np.float32)))
+        self._of_word = {}  # the index travels to the workers without what it remembers
+        where, terms, counts = (np.concatenate([np.zeros(0, kind), *(part[n] for part in parts)])
+                                for n, kind in enumerate((np.int32, np.int32, np.float32)))
+        del parts
+
+        # Terms are numbered by falling frequency.
+        df = np.bincount(terms, minlength=len(self.terms))
+        order = np.argsort(-df, kind="stable")
+        number = np.empty(len(df), np.int32)
+        number[order] = np.arange(len(df))
+        self.terms = {term: int(number[n]) for term, n in self.terms.items()}
+        terms, df = number[terms], df[order]
+        with_1 = np.bincount(terms, self.toxic[where], len(df))
+        self.term_weights = ((np.log((1 + len(examples)) / (1 + df)) + 1)
+                             * _contrast(with_1, per_class[1], df - with_1, per_class[0])).astype(np.float32)
+
+        values = self._normed(where, terms, counts, len(examples))
+        known = np.bincount(where, values, len(examples)) > 0
+        # Without a known word a text is like the examples that have none, or like any example.
+        alike = ~known if not known.all() else known
+        self.bare_score = self._share(self.toxic[alike], self.votes[alike])
+
+        by_term = np.argsort(terms, kind="stable")
+        self.where, self.values = where[by_term], values[by_term]
+        self.starts = np.concatenate([[0], np.cumsum(df)])
+
+    @cached_property
+    def frequent(self) -> np.ndarray:
+        """The weights of the most frequent terms, by term and example; made where it is used."""
+        n = min(_FREQUENT, len(self.starts) - 1)
+        matrix, end = np.zeros((n, len(self.ids)), np.float32), self.starts[n]
+        matrix[np.repeat(np.arange(n), np.diff(self.starts[:n + 1])), self.where[:end]] = self.values[:end]
+        return matrix
 
     @staticmethod
     def _share(toxic: np.ndarray, votes: np.ndarray) -> float:
         return float((toxic * votes).sum() / votes.sum()) if votes.sum() else 0.0
 
-    def _counts(self, text: str) -> dict[int, int]:
-        known, counts = self._of_word, {}
-        for word in _WORDS(text.lower()):
-            terms = known.get(word)
-            if terms is None:
-                if len(known) >= _MAX_WORDS:
-                    known.clear()
-                terms = known[word] = tuple(self.terms[t] for t in word_terms(word)
-                                            if t in self.terms)
-            for term in terms:
-                counts[term] = counts.get(term, 0) + 1
-        return counts
-
-    def _vector(self, counts: dict[int, int]) -> tuple[list[int], np.ndarray]:
-        terms = sorted(counts)
-        weights = (1 + np.log([counts[t] for t in terms])) * self.idf[terms] if terms else np.zeros(0)
-        return terms, weights / (np.linalg.norm(weights) or 1.0)
-
-    def nearest(self, terms: list[int], weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The k examples of highest cosine, exactly; equal ones in index order.
-
-        Blocks are visited from the highest bound down, until no bound can reach the
-        k-th best cosine.
+    def _counts(self, texts: list[str], learn: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each text has each known term, as (text, term, count), by text and term."""
+        known, found, times, sizes = self._of_word, [], [], []
+        for text in texts:
+            if len(known) >= _MAX_WORDS:
+                known.clear()
+            words = Counter(_WORDS(text.lower()))
+            for word in (w for w in words if w not in known):
+                if learn:
+                    known[word] = tuple(self.terms.setdefault(t, len(self.terms)) for t in word_terms(word))
+                else:
+                    known[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+            terms = [known[word] for word in words]
+            lengths = np.fromiter(map(len, terms), int, len(terms))
+            sizes.append(int(lengths.sum()))
+            found.append(np.fromiter(chain.from_iterable(terms), np.int64, sizes[-1]))
+            times.append(np.repeat(np.fromiter(words.values(), float, len(words)), lengths))
+        keys = np.repeat(np.arange(len(texts)) << 32, sizes) + np.concatenate(found)
+        keys, places = np.unique(keys, return_inverse=True)
+        return keys >> 32, keys & 0xFFFFFFFF, np.bincount(places, np.concatenate(times), len(keys))
+
+    def _normed(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+        """The weights of vectors of length 1."""
+        weights = (1 + np.log(counts)) * self.term_weights[terms]
+        norms = np.sqrt(np.bincount(rows, weights ** 2, n))
+        return weights / np.where(norms > 0, norms, 1).astype(np.float32)[rows]
+
+    def cosines(self, texts: list[str]) -> np.ndarray:
+        """The cosine of each text with each example."""
+        rows, terms, counts = self._counts(texts)
+        weights, n = self._normed(rows, terms, counts, len(texts)), len(self.ids)
+        often = terms < _FREQUENT
+        own = np.zeros((len(texts), len(self.frequent)), np.float32)
+        own[rows[often], terms[often]] = weights[often]
+        rows, terms, weights = rows[~often], terms[~often], weights[~often]
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+        rest = np.bincount(np.repeat(rows * n, sizes) + self.where[at],
+                           np.repeat(weights, sizes) * self.values[at], len(texts) * n)
+        return own @ self.frequent + rest.reshape(len(texts), n)
+
+    def scores(self, texts: list[str], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
+        """Probability that each text is toxic, and the ids of the examples that say so.
+
+        The k examples of highest cosine vote; equal ones count in index order.
         """
-        bounds = weights @ self.block_max[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == k and bounds[block] < -best[-1][0] - 1e-9):
-                break
-            scores = np.zeros(_BLOCK)
-            for term, weight in zip(terms, weights):
-                where, own, cuts = self.postings[term]
-                here = slice(cuts[block], cuts[block + 1])
-                scores[where[here] - block * _BLOCK] += weight * own[here]
-            best += [(-round(float(scores[i]), 9), int(block) * _BLOCK + int(i))
-                     for i in np.flatnonzero(scores)]
-            best = sorted(best)[:k]
-        return [(-score, n) for score, n in best]
-
-    def score(self, text: str, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
-        """Probability that a text is toxic, and the ids of the examples that say so."""
-        counts = self._counts(text)
-        if not counts:
-            return self.bare_score, []
-        key = tuple(sorted(counts.items()))
-        if key not in self._scores:
-            if len(self._scores) >= _MAX_WORDS // 4:
-                self._scores.clear()
-            near = self.nearest(*self._vector(counts), k)
-            rows = [n for _, n in near]
-            closeness = np.array([1 / (1.05 - cosine) for cosine, _ in near])
-            self._scores[key] = (self._share(self.toxic[rows], self.votes[rows] * closeness),
-                                 [self.ids[n] for n in rows[:3]])
-        return self._scores[key]
+        if not self.ids:
+            return [(0.0, [])] * len(texts)
+        found = []
+        for start in range(0, len(texts), _BATCH):
+            cosines = self.cosines(texts[start:start + _BATCH]).round(5)
+            limits = np.partition(cosines, -min(k, len(self.ids)), axis=1)[:, -min(k, len(self.ids))]
+            for row, limit in zip(cosines, limits):
+                near = np.flatnonzero((row >= limit) & (row > 0))
+                near = near[np.argsort(-row[near], kind="stable")][:k]
+                if len(near):
+                    closeness = 1 / (1.05 - row[near])
+                    found.append((self._share(self.toxic[near], self.votes[near] * closeness),
+                                  [self.ids[n] for n in near[:3]]))
+                else:
+                    found.append((self.bare_score, []))
+        return found
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -216,13 +189,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 def score_toxicity(docs: DataFrame, index: NeighbourIndex, text_col: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``toxic_evidence``, ids of the nearest examples.
 
-    Only the text counts.  A text with no telling term, an empty or a null one too, gets
-    the share of toxic rows among such examples.  Without examples every score is 0.
+    Only the text counts.  A text with no word of the examples, an empty or a null one too,
+    gets the share of toxic rows among the examples without words, or among all if each has
+    some.  Without examples every score is 0.
     """
     learned = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(texts: pa.Array) -> pa.Array:
-        found = [learned.value.score(t or "") for t in texts.to_pylist()]
+        found = learned.value.scores([t or "" for t in texts.to_pylist()])
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in found], pa.float64()),
              pa.array([e for _, e in found], pa.list_(pa.int64()))], ["score", "evidence"])
