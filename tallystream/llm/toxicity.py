@@ -9,7 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.llm.frames import named
@@ -177,10 +177,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     known = labels.where(named(label_col).isin(0, 1) & named(id_col).isNotNull()).select(
         named(id_col).alias("id"), named(label_col).cast("int").alias("label"))
     sizes = {r["label"]: float(r["count"]) for r in known.groupBy("label").count().collect()}
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (known.withColumn("n", F.row_number().over(order))
-              .where(F.col("n") <= F.when(F.col("label") == 0, per_class[0]).otherwise(per_class[1]))
-              .select("id", "label").distinct())
+    # Each class by itself, so that every partition is cut down before rows meet in one task.
+    clean, toxic = (known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most)
+                    for label, most in enumerate(per_class))
+    chosen = clean.unionByName(toxic).distinct()
     texts = docs.select(named(id_col).alias("id"), F.coalesce(named(text_col), F.lit("")).alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").collect()
     return NeighbourIndex(sorted((r["id"], r["text"], r["label"]) for r in rows), sizes)
