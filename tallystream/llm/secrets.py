@@ -21,7 +21,11 @@ _ASSIGN = re.compile(r"""(?:(?ai:password|passwd|secret|token|api_?key))["']?\x2
                      r"([A-Za-z0-9+/_.=-]+)")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# In JSON and in source code, line breaks and slashes are often escaped.
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----"
+                  r"((?:\x20*(?:[\r\n]|\\+[rn])+[A-Za-z][A-Za-z0-9-]*:[^\r\n\\]*)*)"
+                  r"((?:[A-Za-z0-9+/=\s]|\\+[rn/])+)-----END \1-----")
+_ESCAPED = re.compile(r"\\+[rn]?")
 # Encoded keys begin with a DER sequence (0x30, base64 "M") or with the OpenSSH mark.
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M|b3Bl)[A-Za-z0-9+/_-]{39,}={0,2}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6f70)[0-9A-Fa-f]{62,}")
@@ -29,6 +33,8 @@ _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _OPENSSH = b"openssh-key-v1\0"
+# Encryption by password: the object ids of PKCS#5 and PKCS#12 begin so.
+_BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def _decoded(text: str) -> bytes | None:
@@ -60,7 +66,10 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def _is_private_key(data: bytes | None) -> bool:
-    """Whether bytes hold an RSA, EC, PKCS#8 or OpenSSH private key, nested lengths included."""
+    """Whether bytes hold an RSA, DSA, EC, PKCS#8 or OpenSSH private key, nested lengths included.
+
+    PKCS#8 keys may be encrypted.
+    """
     if not data:
         return False
     if data.startswith(_OPENSSH):
@@ -72,9 +81,17 @@ def _is_private_key(data: bytes | None) -> bool:
         return False
     outer = _elements(data)
     parts = outer and len(outer) == 1 and _elements(outer[0][1])
-    if not parts or len(parts) < 3 or parts[0][0] != _INTEGER:
+    if not parts:
         return False
     tags = [tag for tag, _ in parts]
+    if tags == [_SEQUENCE, _OCTETS]:
+        algorithm = _elements(parts[0][1])
+        return (bool(algorithm) and algorithm[0][0] == _OBJECT_ID
+                and algorithm[0][1].startswith(_BY_PASSWORD) and len(parts[1][1]) >= 16)
+    if len(parts) < 3 or tags[0] != _INTEGER:
+        return False
+    if tags == [_INTEGER] * 6:  # DSA: version 0, then a prime of 512 bits or more
+        return parts[0][1] == b"\0" and len(parts[1][1]) >= 64
     if len(parts) >= 9 and set(tags[:9]) == {_INTEGER}:
         return True
     if parts[0][1] == b"\1" and tags[1] == _OCTETS:
@@ -85,6 +102,14 @@ def _is_private_key(data: bytes | None) -> bool:
     return False
 
 
+def _is_pem_key(headers: str, body: str) -> bool:
+    """Whether the body of a PEM block is a private key, or one encrypted as its headers say."""
+    data = _decoded(_ESCAPED.sub("", body))
+    if "DEK-Info:" in headers:  # nothing but whole cipher blocks can be seen
+        return bool(data) and len(data) >= 16 and len(data) % 8 == 0
+    return _is_private_key(data)
+
+
 def _is_signed_token(text: str) -> bool:
     """Whether the first part decodes to a JSON header that names a signing algorithm."""
     try:
@@ -103,7 +128,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
 
     keys = []
     if "PRIVATE KEY-----" in text:
-        keys += [m.span() for m in _PEM.finditer(text) if _is_private_key(_decoded(m[2]))]
+        keys += [m.span() for m in _PEM.finditer(text) if _is_pem_key(m[2], m[3])]
     for m in _ENCODED.finditer(text):
         if _is_private_key(_decoded(m[0])):
             keys.append(m.span())
