@@ -63,3 +63,13 @@ def filtered_by(frame: DataFrame, hashed: Column, keys: DataFrame, bits: int = F
                   16, 10).cast("long")
     joined = frame.join(F.broadcast(bitmap), F.shiftright(own, _PIECE_BITS) == F.col("_piece"), "left")
     return joined, F.coalesce(F.getbit(byte, (bit % 8).cast("int")), F.lit(0)) == 1
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write a table to the cluster's shared scratch folder and read it from there.
+
+    As ``cut_lineage``, but the size of the files tells Spark whether it may broadcast the table.
+    """
+    path = scratch_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,4 +1,5 @@
-"""The operators over a folder that holds ``documents``, ``labels`` and ``embeddings``.
+"""The operators over a folder that holds ``documents``, ``labels``, ``embeddings``,
+``benchmark`` and ``conversations``.
 
 Each function takes a session and the folder and returns the result for the whole table.
 Tokenizer files come from the folder that the environment variable TOKENIZER_DIR names.
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import (byte_bpe, exact_duplicates, languages, near_duplicates, packing,
+from tallystream.llm import (benchmark_passages, byte_bpe, exact_duplicates, languages, near_duplicates, packing,
                              repeated_lines, secrets, token_counts, top_products, toxicity)
 from tallystream.sources.tables import load_table
 
@@ -105,3 +106,12 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
     """Every document without the lines that five or more sources share."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return repeated_lines.remove_shared_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how many of their words do."""
+    found = benchmark_passages.benchmark_overlap(load_table(spark, tables_dir, "documents"),
+                                                 load_table(spark, tables_dir, "benchmark"), size=10, slack=2)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "near_item_ids")
