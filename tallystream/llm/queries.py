@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm import (benchmark_passages, byte_bpe, exact_duplicates, languages, near_duplicates, packing,
-                             repeated_lines, secrets, token_counts, top_products, toxicity)
+                             repeated_lines, secrets, source_divergence, token_counts, top_products,
+                             toxicity)
 from tallystream.sources.tables import load_table
 
 RANKS, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
@@ -115,3 +116,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "near_item_ids")
+
+
+def source_divergence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other and from the language in their words."""
+    return source_divergence.source_divergence(load_table(spark, tables_dir, "documents"))
