@@ -2,7 +2,7 @@
 
 First the vocabulary: the terms that at least ``min_docs`` documents of a language hold.  It
 is found by refining prefixes.  A pass over the texts counts the documents in which each
-prefix of 4 bytes occurs; the next pass, with 8 bytes, leaves out every term whose prefix fell
+prefix of 6 bytes occurs; the next pass, with 12 bytes, leaves out every term whose prefix fell
 short, and so on in doubling steps.  Terms no longer than the prefixes of a pass are counted
 in full there.  The long tail of rare words is thus dropped by its prefixes and never
 counted.  Prefixes go on to the next pass as a bitmap of fixed size; where two share a bit, a
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from tallystream.llm.frames import stored
 
 SCALE = 10**9
-FIRST_PREFIX = 4
+FIRST_PREFIX = 6
 BITMAP_BITS, PIECE_BITS = 25, 15   # 4 MB, in the pieces that Spark's bitmaps have
 HELD_TERMS = 400_000               # partial counts that a task holds before it passes them on
 HELD_CELLS = 4_000_000             # cells of a task's largest matrix
@@ -40,7 +41,10 @@ HELD_CELLS = 4_000_000             # cells of a task's largest matrix
 # Bytes of terms as they count; every other byte separates.
 _FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
-PARTIAL_COUNTS = "lang string, source string, term binary, complete boolean, docs long, count long"
+PARTIAL_COUNTS = "lang string, source string, complete boolean, term binary, docs long, count long"
+# A task counts a term's occurrences in the lower bits of a long and its documents above them.
+COUNT_BITS = 36
+ONE_DOCUMENT = 1 << COUNT_BITS
 
 
 def terms_of(text: bytes) -> list[bytes]:
@@ -69,17 +73,17 @@ def count_prefixes(batches: Iterator[pa.RecordBatch], shorter: int, longer: int,
     Terms that are not cut are complete and counted by source.  ``frequent`` marks the prefixes of ``shorter``
     bytes that are frequent enough.
     """
-    held, filters = defaultdict(Counter), {}
-
-    def partial_counts() -> pa.RecordBatch:
-        rows = [(*group, term, docs, count) for group, counts in held.items()
-                for term, (docs, count) in ((t, divmod(c, 1 << 40)) for t, c in counts.items())]
-        lang, source, complete, term, docs, count = zip(*rows)
+    held, filters, added = defaultdict(lambda: defaultdict(int)), {}, 0
+
+    def partial_counts() -> Iterator[pa.RecordBatch]:
+        for group, counts in held.items():
+            both = np.fromiter(counts.values(), np.int64, len(counts))
+            lang, source, complete = (pa.repeat(part, len(counts)) for part in group)
+            yield pa.RecordBatch.from_arrays(
+                [lang, source, complete, pa.array(list(counts), pa.binary()),
+                 pa.array(both >> COUNT_BITS), pa.array(both & (ONE_DOCUMENT - 1))],
+                names=["lang", "source", "complete", "term", "docs", "count"])
         held.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang), pa.array(source), pa.array(term, pa.binary()), pa.array(complete),
-             pa.array(docs, pa.int64()), pa.array(count, pa.int64())],
-            names=["lang", "source", "term", "complete", "docs", "count"])
 
     for batch in batches:
         for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
@@ -90,16 +94,22 @@ def count_prefixes(batches: Iterator[pa.RecordBatch], shorter: int, longer: int,
                 passes = filters[lang]
                 terms = [t for t in terms if len(t) > shorter and passes[t[:shorter]]]
             complete, cut = held[lang, source, True], set()
-            for term, count in Counter(terms).items():
+            terms = Counter(terms)
+            for term, count in terms.items():
                 if len(term) <= longer:
-                    complete[term] += (1 << 40) + count  # documents above, occurrences below
+                    complete[term] += ONE_DOCUMENT + count
                 else:
                     cut.add(term[:longer])
-            held[lang, "", False].update(dict.fromkeys(cut, 1 << 40))
-            if sum(map(len, held.values())) > HELD_TERMS:
-                yield partial_counts()
-    if any(held.values()):
-        yield partial_counts()
+            prefixes = held[lang, "", False]
+            for prefix in cut:
+                prefixes[prefix] += ONE_DOCUMENT
+            added += len(terms)
+            if added > HELD_TERMS:
+                added = sum(map(len, held.values()))
+                if added > HELD_TERMS:
+                    yield from partial_counts()
+                    added = 0
+    yield from partial_counts()
 
 
 def _marked(prefixes: DataFrame) -> np.ndarray | None:
@@ -122,21 +132,19 @@ def kept_terms(docs: DataFrame, min_docs: int = 3) -> DataFrame:
         def count(batches, shorter=shorter, longer=longer, frequent=context.broadcast(frequent)):
             return count_prefixes(batches, shorter, longer, frequent.value)
 
-        level = stored(texts.mapInArrow(count, PARTIAL_COUNTS).groupBy("lang", "source", "complete", "term")
-                       .agg(F.sum("docs").alias("docs"), F.sum("count").alias("count")), "prefixes")
-        levels.append(level.where("complete"))
-        frequent = _marked(level.where(~F.col("complete") & (F.col("docs") >= min_docs)))
+        # All counts of a term meet once; the list has an entry for each source, never for each document.
+        key = ["lang", "complete", "term"]
+        level = stored(texts.mapInArrow(count, PARTIAL_COUNTS).repartition(*key)
+                       .groupBy(*key, "source").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
+                       .groupBy(*key).agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"),
+                                          F.collect_list(F.struct("source", "count")).alias("sources"))
+                       .where(F.col("docs") >= min_docs), "terms")
+        levels.append(level.where("complete")
+                      .select("lang", F.col("term").cast("string").alias("term"), "count", "sources"))
+        frequent = _marked(level.where(~F.col("complete")))
         if frequent is None:
-            break
+            return reduce(DataFrame.union, levels)
         shorter, longer = longer, 2 * longer
-    counted = levels[0]
-    for level in levels[1:]:
-        counted = counted.union(level)
-    # One row for each term; its list has an entry for each source, never for each document.
-    return (counted.groupBy("lang", F.col("term").cast("string").alias("term"))
-            .agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"),
-                 F.collect_list(F.struct("source", "count")).alias("sources"))
-            .where(F.col("docs") >= min_docs).drop("docs"))
 
 
 def shares(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -199,7 +207,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     Returns ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``.  Part ``pair`` has every other
     source of the language, part ``term`` the ``top_terms`` terms that the source uses more than its language does.
     """
-    kept = stored(kept_terms(docs, min_docs), "vocabulary")
+    kept = kept_terms(docs, min_docs)
     by_source = kept.select("lang", "term", F.col("count").alias("lang_count"), F.explode("sources").alias("of")).select(
         "lang", "term", "lang_count", F.col("of.source").alias("source"), F.col("of.count").alias("count"))
     languages = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("count").alias("lang_total"))
