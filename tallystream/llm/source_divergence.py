@@ -37,6 +37,7 @@ FIRST_PREFIX = 6
 BITMAP_BITS, PIECE_BITS = 25, 15   # 4 MB, in the pieces that Spark's bitmaps have
 HELD_TERMS = 400_000               # partial counts that a task holds before it passes them on
 HELD_CELLS = 4_000_000             # cells of a task's largest matrix
+EXACT_SHARE = 1 << 26              # shares whose squares a float holds exactly
 
 # Bytes of terms as they count; every other byte separates.
 _FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -190,9 +191,12 @@ def compare_sources(batches: Iterator[pa.RecordBatch], totals: dict[str, dict[st
                 source = np.fromiter(map(places.__getitem__, entries.field("source").to_pylist()), np.int64, len(term))
                 share = np.repeat(shares(np.zeros(1, np.int64), total)[:, None], len(lists), axis=1)
                 share[source, term] = shares(entries.field("count").to_numpy(), total[source])
+                # Squares below 2^53 divide much faster as floats, and their quotients' whole parts are exact.
+                divide = np.divide if share.max() < EXACT_SHARE else np.floor_divide
+                share = share.astype(np.float64 if share.max() < EXACT_SHARE else np.int64)
                 for row in range(len(sums)):
                     difference = share[first + row] - share
-                    sums[row] += (difference * difference // share).sum(axis=1)
+                    sums[row] += divide(difference * difference, share).astype(np.int64).sum(axis=1)
     if current:
         yield summed()
 
@@ -222,8 +226,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
         return rows.select("lang", "source", F.lit(part).alias("part"), "item", "value",
                            F.row_number().over(order).alias("rank"))
 
-    # Decimals, since a count times 10^9 can exceed a long.
-    share = "1 + cast(1000000000 * cast({0} + 1 as decimal(28, 0)) as decimal(38, 0)) div ({1} + n_terms)"
+    # From 9 * 10^9 on, a count times 10^9 exceeds a long and takes the slower decimals.
+    share = """1 + CASE WHEN {0} < 9000000000 THEN 1000000000 * ({0} + 1) div ({1} + n_terms)
+                        ELSE 1000000000 * cast({0} + 1 as decimal(28, 0)) div ({1} + n_terms) END"""
     terms = (by_source.join(groups, ["lang", "source"])
              .withColumn("p", F.expr(share.format("count", "total")))
              .withColumn("q", F.expr(share.format("lang_count", "lang_total"))).where("p > q")

@@ -77,3 +77,19 @@ def test_large_counts_stay_exact():
 @pytest.mark.parametrize("docs", [[], [(1, None, None, None)]])
 def test_no_words(spark, docs):
     assert audit(spark, docs) == []
+
+
+@pytest.mark.parametrize("cells", [None, 4])
+def test_all_sources_are_compared(monkeypatch, cells):
+    """Small and very large shares, and sums split into parts of the sources."""
+    if cells:
+        monkeypatch.setattr(sd, "HELD_CELLS", cells)
+    rng = random.Random(3)
+    totals = {"en": {"a": 10**6, "b": 10**12, "c": 50, "d": 7}}
+    terms = [[{"source": s, "count": rng.randrange(n)} for s, n in totals["en"].items() if rng.random() < 0.7] for _ in range(40)]
+    n_parts = -(-4 // sd.sources_in_part(4))
+    rows = [{"lang": "en", "part": part, "sources": t} for part in range(n_parts) for t in terms]
+    got = {r["number"]: r["sums"] for b in sd.compare_sources(iter([sd.pa.RecordBatch.from_pylist(rows)]), totals) for r in b.to_pylist()}
+    share = lambda term, s: 1 + 10**9 * (sum(e["count"] for e in term if e["source"] == s) + 1) // totals["en"][s]
+    want = [[sum((share(t, a) - share(t, b)) ** 2 // share(t, b) for t in terms) for b in "abcd"] for a in "abcd"]
+    assert got == dict(enumerate(want))
