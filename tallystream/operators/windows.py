@@ -46,6 +46,14 @@ def finalized_word_counts(messages: DataFrame, delim: str = " ", window: str = "
     return tumbling_word_counts(messages, delim, window, delay, value, time)
 
 
+def interval_word_counts(messages: DataFrame, delim: str = " ", interval: str = "1 hour", value: str = "value",
+                         time: str = "timestamp") -> DataFrame:
+    """Counts of tokens exactly as written, less trailing empty ones, per interval."""
+    tokens = messages.select(F.explode(split_drop_trailing(value, delim)).alias("word"), F.col(time))
+    counts = tokens.groupBy(F.window(time, interval).alias("window"), F.col("word")).agg(F.count(F.lit(1)).alias("count"))
+    return _flatten(counts, "word", "count")
+
+
 def sliding_word_counts(messages: DataFrame, stop_words: DataFrame | Iterable[str] | None = None,
                         length: str = "4 hours", slide: str = "2 hours", value: str = "value",
                         time: str = "timestamp") -> DataFrame:

@@ -11,7 +11,8 @@ MAX_FILE_AGE = "36500d"
 
 
 def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                     with_path: bool = False, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+                     with_path: bool = False, max_file_age: str = MAX_FILE_AGE,
+                     with_time: bool = False) -> DataFrame:
     """Stream the lines of files as they appear under ``path``, sub-folders included.
 
     Files already present are read first, oldest modification time first.
@@ -20,7 +21,8 @@ def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
     The stream remembers the name of each file that is younger than ``max_file_age``
     (such as ``"30d"``).  Set it where a folder is watched for long and files never arrive
-    later than that; by default none is forgotten.
+    later than that; by default none is forgotten.  ``with_time`` adds the time at which the
+    line's file was last modified, as ``timestamp``.
     """
     reader = (spark.readStream
               .option("recursiveFileLookup", "true")
@@ -29,6 +31,6 @@ def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.text(path)
-    if with_path:
-        return lines.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    return lines
+    extra = [F.col("_metadata.file_path").alias("path")] if with_path else []
+    times = [F.col("_metadata.file_modification_time").alias("timestamp")] if with_time else []
+    return lines.select(*extra, "value", *times) if extra or times else lines
