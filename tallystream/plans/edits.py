@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import edits
 from tallystream.session import scratch_dir
+from tallystream.sinks.results import read_result
 from tallystream.sources.tables import load_table
 from tallystream.sources.topics import read_topic_archive
 from tallystream.streaming import jobs
-from tallystream.streaming.runs import appended_result, run_to_end, snapshot_result
+from tallystream.streaming.runs import appended_result, merged_result, run_to_end
 
 EDIT_FEED = "edit_feed"
 # A pattern, because a stream opens plain paths only if they are folders, and the table
@@ -57,14 +58,14 @@ def encode_json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edit_bytes_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net bytes per article title and minute over the replayed stream, late edits included."""
-    return snapshot_result(spark, edits.edit_bytes_by_title(_edit_stream(spark, tables_dir)),
-                           "edit-bytes-title")
+    return merged_result(spark, edits.edit_bytes_by_title(_edit_stream(spark, tables_dir)),
+                         ["title", "window_start", "window_end"], "edit-bytes-title")
 
 
 def edit_bytes_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net bytes per user and minute of article edits over the replayed stream."""
-    return snapshot_result(spark, edits.edit_bytes_by_user(_edit_stream(spark, tables_dir)),
-                           "edit-bytes-user")
+    return merged_result(spark, edits.edit_bytes_by_user(_edit_stream(spark, tables_dir)),
+                         ["user", "window_start", "window_end"], "edit-bytes-user")
 
 
 def order_edits_by_magnitude(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def edit_activity_by_title_job(spark: SparkSession, tables_dir: str) -> DataFram
         archive=tables_dir, archive_glob=EDIT_FEED_FILE, trigger="availableNow",
         output=f"{base}/out")
     run_to_end(query)
-    totals = spark.read.parquet(f"{base}/out")
+    totals = read_result(spark, f"{base}/out")
     return edits.order_edits_by_magnitude(totals)
 
 

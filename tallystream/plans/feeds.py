@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallystream.operators import edits, windows
 from tallystream.schemas import TOPIC_RECORD
 from tallystream.session import scratch_dir
+from tallystream.sinks.results import read_result, replace_result
 from tallystream.sinks.streams import stream_to_json as save_stream_json
 from tallystream.sources.tables import load_table
 from tallystream.sources.topics import read_topic_archive
 from tallystream.streaming import jobs
-from tallystream.streaming.runs import appended_result, run_to_end, snapshot_result
+from tallystream.streaming.runs import appended_result, merged_result, run_to_end
 
 WORD_FEED = "word_feed"
 # A pattern, because a stream opens plain paths only if they are folders, and the table
@@ -44,8 +45,8 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-minute word counts over the replayed stream, late records included."""
-    return snapshot_result(spark, windows.tumbling_word_counts(_message_stream(spark, tables_dir)),
-                           "tumbling")
+    return merged_result(spark, windows.tumbling_word_counts(_message_stream(spark, tables_dir)),
+                         ["word", "window_start", "window_end"], "tumbling")
 
 
 def finalized_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def feed_word_count_console_job(spark: SparkSession, tables_dir: str) -> DataFra
         spark, None, "subscribePattern", ALL_TOPICS, f"{base}/checkpoint",
         archive=tables_dir, archive_glob=WORD_FEED_FILE, trigger="availableNow",
         output=f"{base}/out"))
-    return spark.read.parquet(f"{base}/out")
+    return read_result(spark, f"{base}/out")
 
 
 def feed_word_count_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,12 +87,11 @@ def for_each_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_dir(spark, "snapshots")
 
     def keep_latest(snapshot: DataFrame, batch_id: int, time: datetime) -> None:
-        snapshot.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("overwrite").parquet(f"{base}/latest")
+        replace_result(snapshot.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{base}/latest")
 
     run_to_end(jobs.for_each_snapshot(_message_stream(spark, tables_dir), keep_latest,
                                       f"{base}/checkpoint", trigger="availableNow"))
-    return spark.read.parquet(f"{base}/latest")
+    return read_result(spark, f"{base}/latest")
 
 
 def sliding_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

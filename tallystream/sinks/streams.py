@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallystream.sinks.results import merge_result, replace_result
 
 # Print every row of the result table, not only the first twenty.
 ALL_ROWS = 2**31 - 1
@@ -74,15 +75,25 @@ def append_to_parquet(rows: DataFrame, path: str, checkpoint: str,
 
 def snapshot_to_table(result: DataFrame, path: str, checkpoint: str,
                       trigger: str | None = None) -> StreamingQuery:
-    """Replace the Parquet table at ``path`` with the complete result after every trigger.
+    """Replace the table at ``path`` with the complete result after every trigger.
 
-    A replayed micro-batch rewrites the same snapshot, so the table always
-    holds one whole result.
+    Read it with ``read_result``, which gives the last whole result even after a write has failed.
     """
-    def save(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.write.mode("overwrite").parquet(path)
+    writer = result.writeStream.outputMode("complete").foreachBatch(lambda rows, batch_id: replace_result(rows, path))
+    return with_trigger(_checkpointed(writer, checkpoint), trigger).start()
+
+
+def changes_to_table(result: DataFrame, path: str, keys: list[str], checkpoint: str,
+                     trigger: str | None = None) -> StreamingQuery:
+    """Merge the rows of an aggregate that a trigger changed into the table at ``path``, by their ``keys``.
+
+    What a trigger writes depends on what changed, not on the size of the table.  Read it with
+    ``read_result``.  A query that starts without a checkpoint starts the table afresh too.
+    """
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        merge_result(changed, path, keys, afresh=batch_id == 0)
 
-    writer = result.writeStream.outputMode("complete").foreachBatch(save)
+    writer = result.writeStream.outputMode("update").foreachBatch(merge)
     return with_trigger(_checkpointed(writer, checkpoint), trigger).start()
 
 

@@ -26,10 +26,10 @@ from tallystream.operators.windows import finalized_word_counts, tumbling_word_c
 from tallystream.operators.words import count_tokens, tokenize, word_count
 from tallystream.sinks.streams import (
     append_to_parquet,
+    changes_to_table,
     for_each_result,
     publish_json_events,
     publish_to_archive,
-    snapshot_to_table,
     stream_to_console,
     stream_to_json,
     with_trigger,
@@ -67,14 +67,14 @@ def feed_word_count_console_job(spark: SparkSession, servers: str | None, subscr
     """Running word counts per one-minute window of a message topic, printed whole every trigger.
 
     Late records always count (no watermark), so the state keeps every window.
-    With ``output`` the complete result replaces a Parquet table instead of
-    being printed.
+    With ``output`` the counts that changed are merged into a table instead,
+    which ``read_result`` reads.
     """
     messages = decode_messages(topic_records(spark, servers, subscribe_type, topics, archive,
                                              archive_glob=archive_glob))
     counts = tumbling_word_counts(messages, delim)
     if output:
-        return snapshot_to_table(counts, output, checkpoint, trigger)
+        return changes_to_table(counts, output, ["word", "window_start", "window_end"], checkpoint, trigger)
     return stream_to_console(counts.orderBy("window_start", "word"), checkpoint, "complete", trigger)
 
 
@@ -154,13 +154,13 @@ def edit_activity_by_title_job(spark: SparkSession, servers: str | None, subscri
 
     Payloads are parsed against the declared event schema; edits outside the
     article namespace (a colon in the title) are left out.  With ``output`` the
-    complete result replaces a Parquet table instead of being printed.
+    sums that changed are merged into a table instead, which ``read_result`` reads.
     """
     records = topic_records(spark, servers, subscribe_type, topic, archive,
                             client_options=client_options, archive_glob=archive_glob)
     totals = edit_bytes_by_title(parse_edit_events(records), window)
     if output:
-        return snapshot_to_table(totals, output, checkpoint, trigger)
+        return changes_to_table(totals, output, ["title", "window_start", "window_end"], checkpoint, trigger)
     return stream_to_console(order_edits_by_magnitude(totals), checkpoint, "complete", trigger)
 
 

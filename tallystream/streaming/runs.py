@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.session import scratch_dir
-from tallystream.sinks.streams import append_to_parquet, snapshot_to_table
+from tallystream.sinks.results import read_result
+from tallystream.sinks.streams import append_to_parquet, changes_to_table
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -26,11 +27,11 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def snapshot_result(spark: SparkSession, result: DataFrame, label: str = "snapshot") -> DataFrame:
-    """Run a complete-mode aggregate over all available input; return its final result table."""
+def merged_result(spark: SparkSession, result: DataFrame, keys: list[str], label: str = "merged") -> DataFrame:
+    """Run an aggregate without a watermark over all available input; return its final result table."""
     base = scratch_dir(spark, label)
-    run_to_end(snapshot_to_table(result, f"{base}/out", f"{base}/checkpoint", "availableNow"))
-    return spark.read.schema(result.schema).parquet(f"{base}/out")
+    run_to_end(changes_to_table(result, f"{base}/out", keys, f"{base}/checkpoint", "availableNow"))
+    return read_result(spark, f"{base}/out")
 
 
 def appended_result(spark: SparkSession, rows: DataFrame, label: str = "append") -> DataFrame:

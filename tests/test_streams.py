@@ -6,7 +6,8 @@ from tallystream.operators import edits, windows
 from tallystream.plans import edits as edit_plans
 from tallystream.plans import feeds
 from tallystream.schemas import EDIT_EVENT
-from tallystream.sinks.streams import (append_to_parquet, snapshot_to_table, stream_to_json,
+from tallystream.sinks.results import read_result
+from tallystream.sinks.streams import (append_to_parquet, changes_to_table, snapshot_to_table, stream_to_json,
                                        write_partition)
 from tallystream.sources.streams import read_text_stream
 from tallystream.streaming import jobs
@@ -59,7 +60,7 @@ def test_complete_mode_counts_every_late_record(spark, scratch):
     counts = windows.tumbling_word_counts(message_stream(spark, src))
     out = os.path.join(scratch, "out")
     run_to_end(snapshot_to_table(counts, out, os.path.join(scratch, "ck"), "availableNow"))
-    got = {(r.word, r.window_start.minute, r.wc) for r in spark.read.parquet(out).collect()}
+    got = {(r.word, r.window_start.minute, r.wc) for r in read_result(spark, out).collect()}
     assert got == {("a", 0, 4), ("b", 0, 1), ("b", 1, 1), ("c", 2, 2)}
 
 
@@ -74,11 +75,11 @@ def test_restart_on_checkpoint_neither_loses_nor_repeats(spark, scratch):
     src, ck, out = (os.path.join(scratch, n) for n in ("src", "ck", "out"))
     drop_file(spark, src, "f0", [("a b", 10), ("a", 70)])
     counts = windows.tumbling_word_counts(message_stream(spark, src))
-    run_to_end(snapshot_to_table(counts, out, ck, "availableNow"))
+    run_to_end(changes_to_table(counts, out, ["word", "window_start", "window_end"], ck, "availableNow"))
     drop_file(spark, src, "f1", [("a", 15), ("b", 75)])
     counts = windows.tumbling_word_counts(message_stream(spark, src))
-    run_to_end(snapshot_to_table(counts, out, ck, "availableNow"))
-    got = {(r.word, r.window_start.minute, r.wc) for r in spark.read.parquet(out).collect()}
+    run_to_end(changes_to_table(counts, out, ["word", "window_start", "window_end"], ck, "availableNow"))
+    got = {(r.word, r.window_start.minute, r.wc) for r in read_result(spark, out).collect()}
     assert got == {("a", 0, 2), ("b", 0, 1), ("a", 1, 1), ("b", 1, 1)}
 
 
@@ -112,7 +113,7 @@ def test_sliding_counts_run_as_a_stream(spark, scratch):
     counts = windows.sliding_word_counts(message_stream(spark, src), stop)
     out = os.path.join(scratch, "out")
     run_to_end(snapshot_to_table(counts, out, os.path.join(scratch, "ck"), "availableNow"))
-    got = sorted((r.word, r.window_start.hour) for r in spark.read.parquet(out).collect())
+    got = sorted((r.word, r.window_start.hour) for r in read_result(spark, out).collect())
     assert got == [("cat", 0), ("cat", 22), ("dog", 0), ("dog", 22)]
 
 
