@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 
 def decode_utf8(value: Column) -> Column:
@@ -12,28 +12,38 @@ def decode_utf8(value: Column) -> Column:
     return value.cast("string")
 
 
-def json_object(text: Column) -> Column:
-    """A text that is exactly one JSON object as a variant; null for anything else.
+# Strict JSON, and a value that does not fit its field is null without spoiling the others.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    In brackets, because a parser stops after the first value of a text and would not
-    see what follows it.  An object that repeats a key is not accepted.
+# A string field would take any JSON value as its text, so fields that hold strings are read as variants first.
+_VARIANT_TYPES = {"string": ["STRING"], "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"]}
+
+
+def json_object(text: Column, schema: StructType) -> Column:
+    """The fields of a text that is exactly one JSON object; null for anything else.
+
+    A parser stops after the first value of a text and would not see what follows it.  The text
+    is therefore read as the first of two values in brackets, the second of which holds the
+    text's own hash; only then was all of it one value.  Fields need ``typed_field``.
     """
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.schema_of_variant(values).startswith("ARRAY<OBJECT<") & F.try_variant_get(
-        values, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(values, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    fields = ", ".join(f"`{f.name}` {_read_as(f)}" for f in schema.fields)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]")),
+                         f"array<struct<{fields}, _mark long>>", _JSON_OPTIONS)
+    return F.when((F.size(values) == 2) & (values[1]["_mark"] == mark), values[0])
 
 
-# Variant types that a field of each declared type accepts; an empty array has no element type.
-_JSON_TYPES = {"string": ["STRING"], "bigint": ["BIGINT"], "boolean": ["BOOLEAN"],
-               "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"]}
+def _read_as(field: StructField) -> str:
+    kind = field.dataType.simpleString()
+    return "variant" if kind in _VARIANT_TYPES else kind
 
 
 def typed_field(parsed: Column, field: StructField) -> Column:
-    """A field of a parsed JSON object; null if it is missing or has another JSON type."""
-    kind, path = field.dataType.simpleString(), f"$.{field.name}"
-    found = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-    return F.when(found.isin(_JSON_TYPES[kind]), F.try_variant_get(parsed, path, kind)).alias(field.name)
+    """A field of ``json_object``; null if it is missing or has another JSON type."""
+    kind, value = field.dataType.simpleString(), parsed[field.name]
+    if kind in _VARIANT_TYPES:
+        value = F.when(F.schema_of_variant(value).isin(_VARIANT_TYPES[kind]), F.try_variant_get(value, "$", kind))
+    return value.alias(field.name)
 
 
 # The years 1 to 9999, which a timestamp can hold.

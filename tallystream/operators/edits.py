@@ -33,7 +33,7 @@ def read_edit_records(records: DataFrame, col: str = "value") -> DataFrame:
         text = decode_utf8(text)
     # One generated row per record: filters on the fields then can't move below the
     # parsing, where it would run a second time.
-    parsed = records.select("*", F.explode(F.array(json_object(text))).alias("_json"))
+    parsed = records.select("*", F.explode(F.array(json_object(text, EDIT_EVENT))).alias("_json"))
     fields = F.struct(*[typed_field(F.col("_json"), field) for field in EDIT_EVENT.fields])
     reason = F.when(F.col("_json").isNull(), "unparseable")
     for needed in ("title", "byteDiff", "timestamp"):

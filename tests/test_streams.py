@@ -148,6 +148,17 @@ def test_edit_parsing_tolerates_bad_payloads_and_sums_signed_bytes(spark):
     assert sums == [(0, "Page", 0), (1, "Page", 7)]
 
 
+def test_a_payload_counts_only_if_all_of_it_is_one_object(spark):
+    # Payloads made up for the test, most of them deliberately broken.
+    whole = ['{"title":"A"}', ' {"title":"A","x":1,"x":2} ', '{"title":"A","byteDiff":"3","botEdit":1,"timestamp":1.0,"user":5}',
+             '{"title":"A","byteDiff":99999999999999999999,"state":["a",1]}']
+    broken = ['{"title":"A"}] rest', '{"title":"A"},{"title":"B"}', '{"title":"A"} x', '[{"title":"A"}]', '{"title":"A"},',
+              "{'title':'A'}", '{"title":"A","byteDiff":NaN}', '{"title":"A"', '5', 'null', '{"title":"A"},{"_mark":1}]']
+    rows = edits.parse_edit_events(spark.createDataFrame([(p,) for p in whole + broken], "value string")).collect()
+    empty = dict.fromkeys(EDIT_EVENT.fieldNames())
+    assert [r.asDict() for r in rows] == [empty | {"title": "A"}] * len(whole) + [empty] * len(broken)
+
+
 def test_json_events_round_trip(spark):
     rows = [(False, 5, "#en", "u", True, False, ["x"], "s\\", False, 1, "T", None, "me")]
     df = spark.createDataFrame(rows, EDIT_EVENT)
