@@ -14,7 +14,7 @@ from tallystream.session import scratch_dir
 from tallystream.sinks.results import read_result
 from tallystream.sources.tables import load_table
 from tallystream.sources.topics import read_topic_archive
-from tallystream.streaming import jobs
+from tallystream.streaming import busiest, jobs
 from tallystream.streaming.runs import appended_result, merged_result, run_to_end
 
 EDIT_FEED = "edit_feed"
@@ -92,6 +92,15 @@ def edit_activity_by_title_job(spark: SparkSession, tables_dir: str) -> DataFram
     return edits.order_edits_by_magnitude(totals)
 
 
+def busiest_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The titles with at least one in a hundred article edits of the replayed topic."""
+    base = scratch_dir(spark, "busiest")
+    run_to_end(busiest.busiest_titles_job(
+        spark, None, "subscribePattern", ALL_TOPICS, f"{base}/checkpoint", f"{base}/out",
+        archive=tables_dir, archive_glob=EDIT_FEED_FILE, trigger="availableNow"))
+    return read_result(spark, f"{base}/out")
+
+
 def publish_json_events(spark: SparkSession, tables_dir: str, topic: str = "article-edits") -> DataFrame:
     """Every record of the replayed stream published as a keyless JSON record to a record archive."""
     base = scratch_dir(spark, "publish")

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import edit_reports, exams, words
+from tallystream.operators.passages import copied_passages
 from tallystream.sinks.files import write_counts_csv, write_counts_text
-from tallystream.sources.files import read_courses_csv, read_exam_results_csv, read_text_lines
+from tallystream.sources.files import (read_courses_csv, read_exam_results_csv, read_text_lines,
+                                       read_whole_files)
 
 
 def _joined_from_csv(spark: SparkSession, results_path: str, courses_path: str) -> DataFrame:
@@ -74,3 +76,8 @@ def file_keywords_job(spark: SparkSession, input_path: str, stop_words: DataFram
                       per_file: int = 10) -> None:
     """Save the words that best set each file under ``input_path`` apart from the others."""
     words.file_keywords(read_text_lines(spark, input_path), stop_words, per_file).write.parquet(output_path)
+
+
+def copied_passages_job(spark: SparkSession, input_path: str, output_path: str, length: int = 20) -> None:
+    """Save the passages of ``length`` words or more that files under ``input_path`` share with an earlier file."""
+    copied_passages(read_whole_files(spark, input_path), length).write.parquet(output_path)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs: topic word counts, folder word counts and edit activity."""
 
+from tallystream.streaming.busiest import busiest_titles_job
 from tallystream.streaming.jobs import (
     directory_word_count_job,
     edit_activity_by_title_job,
@@ -19,5 +20,5 @@ __all__ = [
     "directory_word_count_job", "edit_activity_by_title_job", "edit_feed_publish_job",
     "feed_word_count_console_job", "feed_word_count_json_job", "finalized_edit_bytes_job",
     "for_each_batch_counts", "for_each_snapshot", "topic_records", "write_batch_counts",
-    "run_to_end", "sliding_word_counts_job", "timed_folder_counts_job",
+    "run_to_end", "busiest_titles_job", "sliding_word_counts_job", "timed_folder_counts_job",
 ]

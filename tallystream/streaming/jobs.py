@@ -3,7 +3,10 @@
 Each job takes its source, sink and checkpoint locations as arguments and
 returns the started ``StreamingQuery``.  Topic jobs read from a broker by
 default; given ``archive``, they replay recorded topic records from that
-folder instead, with the same subscription rules.
+folder instead, with the same subscription rules.  All settings of
+``topic_records`` can be passed to them by name, such as ``client_options`` for
+the broker's client, or ``source_options={"maxOffsetsPerTrigger": "1000000"}`` to
+read a backlog in bounded batches.
 """
 
 from __future__ import annotations
@@ -61,17 +64,15 @@ def topic_records(spark: SparkSession, servers: str | None, subscribe_type: str,
 
 def feed_word_count_console_job(spark: SparkSession, servers: str | None, subscribe_type: str,
                                 topics: str, checkpoint: str | None, delim: str = " ",
-                                archive: str | None = None, trigger: str | None = None,
-                                output: str | None = None,
-                                archive_glob: str | None = None) -> StreamingQuery:
+                                trigger: str | None = None, output: str | None = None,
+                                **source) -> StreamingQuery:
     """Running word counts per one-minute window of a message topic, printed whole every trigger.
 
     Late records always count (no watermark), so the state keeps every window.
     With ``output`` the counts that changed are merged into a table instead,
     which ``read_result`` reads.
     """
-    messages = decode_messages(topic_records(spark, servers, subscribe_type, topics, archive,
-                                             archive_glob=archive_glob))
+    messages = decode_messages(topic_records(spark, servers, subscribe_type, topics, **source))
     counts = tumbling_word_counts(messages, delim)
     if output:
         return changes_to_table(counts, output, ["word", "window_start", "window_end"], checkpoint, trigger)
@@ -80,15 +81,12 @@ def feed_word_count_console_job(spark: SparkSession, servers: str | None, subscr
 
 def feed_word_count_json_job(spark: SparkSession, servers: str | None, subscribe_type: str,
                              topics: str, checkpoint: str, output_path: str, delim: str = " ",
-                             delay: str = "30 seconds", archive: str | None = None,
-                             trigger: str | None = None,
-                             archive_glob: str | None = None) -> StreamingQuery:
+                             delay: str = "30 seconds", trigger: str | None = None, **source) -> StreamingQuery:
     """Word counts per one-minute window under a watermark, each closed window appended once as JSON.
 
     State is bounded: a window's state is dropped once the watermark passes it.
     """
-    messages = decode_messages(topic_records(spark, servers, subscribe_type, topics, archive,
-                                             archive_glob=archive_glob))
+    messages = decode_messages(topic_records(spark, servers, subscribe_type, topics, **source))
     return stream_to_json(finalized_word_counts(messages, delim, delay=delay), output_path,
                           checkpoint, trigger)
 
@@ -146,18 +144,15 @@ def directory_word_count_job(spark: SparkSession, watch_dir: str, output_dir: st
 
 def edit_activity_by_title_job(spark: SparkSession, servers: str | None, subscribe_type: str,
                                topic: str, checkpoint: str | None, window: str = "1 minute",
-                               client_options: dict[str, str] | None = None,
-                               archive: str | None = None, trigger: str | None = None,
-                               output: str | None = None,
-                               archive_glob: str | None = None) -> StreamingQuery:
+                               trigger: str | None = None, output: str | None = None,
+                               **source) -> StreamingQuery:
     """Net bytes changed per article title and minute, largest changes first, printed every trigger.
 
     Payloads are parsed against the declared event schema; edits outside the
     article namespace (a colon in the title) are left out.  With ``output`` the
     sums that changed are merged into a table instead, which ``read_result`` reads.
     """
-    records = topic_records(spark, servers, subscribe_type, topic, archive,
-                            client_options=client_options, archive_glob=archive_glob)
+    records = topic_records(spark, servers, subscribe_type, topic, **source)
     totals = edit_bytes_by_title(parse_edit_events(records), window)
     if output:
         return changes_to_table(totals, output, ["title", "window_start", "window_end"], checkpoint, trigger)
@@ -167,10 +162,9 @@ def edit_activity_by_title_job(spark: SparkSession, servers: str | None, subscri
 def finalized_edit_bytes_job(spark: SparkSession, servers: str | None, subscribe_type: str,
                              topic: str, checkpoint: str, output_path: str,
                              delay: str = "30 seconds", window: str = "1 minute",
-                             archive: str | None = None, trigger: str | None = None,
-                             archive_glob: str | None = None) -> StreamingQuery:
+                             trigger: str | None = None, **source) -> StreamingQuery:
     """Net bytes per article title and minute under a watermark; each closed window appended once to Parquet."""
-    records = topic_records(spark, servers, subscribe_type, topic, archive, archive_glob=archive_glob)
+    records = topic_records(spark, servers, subscribe_type, topic, **source)
     totals = edit_bytes_by_title(parse_edit_events(records), window, watermark=delay)
     return append_to_parquet(totals, output_path, checkpoint, trigger)
 
@@ -190,32 +184,28 @@ def edit_feed_publish_job(events: DataFrame, topic: str, checkpoint: str, server
 
 def edit_feed_ingest_job(spark: SparkSession, servers: str | None, subscribe_type: str, topics: str,
                          checkpoint: str, events_path: str, unusable_path: str,
-                         client_options: dict[str, str] | None = None, archive: str | None = None,
-                         trigger: str | None = None,
-                         archive_glob: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                         trigger: str | None = None, **source) -> tuple[StreamingQuery, StreamingQuery]:
     """Land a topic of edits as a typed table that holds each event once, and set unusable records aside.
 
     Returns two running queries, one per table.  Each keeps its progress under
     ``checkpoint``, so a restart neither loses nor repeats an event.  An event that is sent
     again is recognized however late, so the state grows by one digest per event.
     """
-    records = topic_records(spark, servers, subscribe_type, topics, archive,
-                            client_options=client_options, archive_glob=archive_glob)
+    records = topic_records(spark, servers, subscribe_type, topics, **source)
     return (append_to_parquet(usable_edits(records), events_path, f"{checkpoint}/events", trigger),
             append_to_parquet(unusable_records(records), unusable_path, f"{checkpoint}/unusable", trigger))
 
 
 def edit_dead_letter_job(spark: SparkSession, servers: str | None, subscribe_type: str, topics: str,
                          dead_letter_topic: str, checkpoint: str,
-                         client_options: dict[str, str] | None = None, archive: str | None = None,
-                         archive_out: str | None = None, trigger: str | None = None,
-                         archive_glob: str | None = None) -> StreamingQuery:
+                         client_options: dict[str, str] | None = None,
+                         archive_out: str | None = None, trigger: str | None = None, **source) -> StreamingQuery:
     """Publish each unusable edit record, with its origin and the reason, to a dead-letter topic.
 
     With ``archive_out`` the records go to a topic-record archive instead of the broker.
     """
-    letters = unusable_records(topic_records(spark, servers, subscribe_type, topics, archive,
-                                             client_options=client_options, archive_glob=archive_glob))
+    letters = unusable_records(topic_records(spark, servers, subscribe_type, topics,
+                                             client_options=client_options, **source))
     if archive_out:
         return publish_to_archive(letters, archive_out, dead_letter_topic, checkpoint, trigger)
     return publish_json_events(letters, dead_letter_topic, servers, checkpoint, client_options, trigger)

@@ -71,3 +71,13 @@ def test_client_settings_get_a_prefix_and_source_settings_do_not():
                         source_options={"maxOffsetsPerTrigger": "1000"})
     assert got == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "edits", "startingOffsets": "latest",
                    "kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "1000"}
+
+
+def test_a_backlog_is_read_in_bounded_batches(spark, scratch):
+    folder = os.path.join(scratch, "topics")
+    record_archive(spark, f"{scratch}/one-file")
+    spark.read.parquet(f"{scratch}/one-file").repartition(3).write.parquet(folder)
+    query = jobs.feed_word_count_console_job(spark, None, "subscribe", "words", None, archive=folder,
+                                             max_files_per_trigger=1, trigger="availableNow")
+    run_to_end(query)
+    assert len({p["batchId"] for p in query.recentProgress}) >= 3
