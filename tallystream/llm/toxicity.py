@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallystream.llm.frames import named
 
@@ -22,9 +23,11 @@ THRESHOLD = 0.7
 # A term's frequencies in the classes count as if it had been seen this often more, at the
 # rate of the whole sample, so that rare terms don't pass for telling ones.
 _PRIOR_COUNT = 10
-# The most frequent terms are compared by matrix, the others through their postings.
-_FREQUENT = 2048
+# The most frequent terms only count for examples that blocks cannot rule out, the others through their postings.
+_FREQUENT = 4096
 _BATCH = 16
+_BLOCK = 16          # examples in a block
+_ROUNDING = 2e-5     # cosines are compared with five digits
 _MAX_WORDS = 400_000
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
@@ -42,6 +45,24 @@ def _contrast(with_1: np.ndarray, n1: int, with_0: np.ndarray, n0: int) -> np.nd
     return (np.log((with_1 + prior_1) / (n1 + prior_1)) - np.log((with_0 + prior_0) / (n0 + prior_0))) ** 2
 
 
+def count_terms(texts: pa.Array) -> pa.Array:
+    """Each text as the hashes of its terms, in order, and how often it has each of them."""
+    known, found = {}, []
+    for text in texts.to_pylist():
+        if len(known) >= _MAX_WORDS:
+            known.clear()
+        words = Counter(_WORDS((text or "").lower()))
+        terms = [known.get(word) or known.setdefault(word, _term_hashes(word)) for word in words]
+        hashes, places = np.unique(np.fromiter(chain.from_iterable(terms), np.uint64), return_inverse=True)
+        times = np.repeat(np.fromiter(words.values(), np.float32, len(words)), [len(t) for t in terms])
+        found.append((hashes.tobytes(), np.bincount(places, times, len(hashes)).astype(np.float32).tobytes()))
+    return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], ["terms", "counts"])
+
+
+def _term_hashes(word: str) -> tuple[int, ...]:
+    return tuple(xxh3_64_intdigest(term) for term in word_terms(word))
+
+
 class NeighbourIndex:
     """Labelled examples as TF-IDF vectors over all their words and word beginnings.
 
@@ -49,71 +70,88 @@ class NeighbourIndex:
     grows with the contrast between its frequencies in toxic and in clean examples.
     ``weights`` give the share of each class among all labelled rows, so that votes
     stand for the whole table although both classes are sampled alike.
+
+    Examples with the same heaviest term stand together, in blocks.  Each block knows the largest
+    weight that any of its examples gives to each frequent term, and so the highest cosine that a
+    text can have with them.  Only blocks that can still hold one of the nearest examples are compared.
     """
 
-    def __init__(self, examples: list[tuple[int, str, int]], weights: dict[int, float]):
-        self.ids = [i for i, _, _ in examples]
-        labels = np.array([y for _, _, y in examples], int)
+    def __init__(self, examples: pa.Table, weights: dict[int, float]):
+        """``examples`` has ``id``, ``label``, ``terms`` and ``counts``, the last two as ``count_terms`` gives them."""
+        n = len(examples)
+        labels = examples["label"].to_numpy()
         per_class = Counter(labels.tolist())
-        self.toxic = labels.astype(float)
-        self.votes = np.array([weights[y] / per_class[y] for y in labels.tolist()])
-        self.terms: dict[str, int] = {}
-        self._of_word: dict[str, tuple[int, ...]] = {}
-
-        parts = []
-        for at in range(0, len(examples), _BATCH):
-            rows, terms, counts = self._counts([t for _, t, _ in examples[at:at + _BATCH]], learn=True)
-            parts.append(((rows + at).astype(np.int32), terms.astype(np.int32), counts.astype(np.float32)))
-        self._of_word = {}  # the index travels to the workers without what it remembers
-        where, terms, counts = (np.concatenate([np.zeros(0, kind), *(part[n] for part in parts)])
-                                for n, kind in enumerate((np.int32, np.int32, np.float32)))
-        del parts
+        hashes = np.frombuffer(b"".join(examples["terms"].to_pylist()), np.uint64)
+        counts = np.frombuffer(b"".join(examples["counts"].to_pylist()), np.float32)
+        sizes = np.fromiter((len(t.as_py()) // 8 for t in examples["terms"]), np.int64, n)
+        where = np.repeat(np.arange(n, dtype=np.int32), sizes)
 
         # Terms are numbered by falling frequency.
-        df = np.bincount(terms, minlength=len(self.terms))
+        self.hashes, terms, df = np.unique(hashes, return_inverse=True, return_counts=True)
+        del hashes
         order = np.argsort(-df, kind="stable")
-        number = np.empty(len(df), np.int32)
-        number[order] = np.arange(len(df))
-        self.terms = {term: int(number[n]) for term, n in self.terms.items()}
-        terms, df = number[terms], df[order]
-        with_1 = np.bincount(terms, self.toxic[where], len(df))
-        self.term_weights = ((np.log((1 + len(examples)) / (1 + df)) + 1)
+        self.numbers = np.empty(len(df), np.int32)
+        self.numbers[order] = np.arange(len(df), dtype=np.int32)
+        terms, df = self.numbers[terms], df[order]
+        with_1 = np.bincount(terms, (labels == 1)[where], len(df))
+        self.term_weights = ((np.log((1 + n) / (1 + df)) + 1)
                              * _contrast(with_1, per_class[1], df - with_1, per_class[0])).astype(np.float32)
-
-        values = self._normed(where, terms, counts, len(examples))
-        known = np.bincount(where, values, len(examples)) > 0
+        values = self._normed(where, terms, counts, n)
+
+        heaviest = np.full(n, -1)
+        by_value = np.argsort(values, kind="stable")
+        heaviest[where[by_value]] = terms[by_value]
+        together = np.argsort(heaviest, kind="stable")
+        place = np.empty(n, np.int32)
+        place[together] = np.arange(n, dtype=np.int32)
+        where = place[where]
+        self.ids = examples["id"].to_numpy()[together]
+        self.toxic = (labels == 1)[together].astype(float)
+        self.votes = np.array([weights[y] / per_class[y] for y in labels[together].tolist()])
+        known = np.bincount(where, values, n) > 0
         # Without a known word a text is like the examples that have none, or like any example.
         alike = ~known if not known.all() else known
         self.bare_score = self._share(self.toxic[alike], self.votes[alike])
 
         by_term = np.argsort(terms, kind="stable")
-        self.where, self.values = where[by_term], values[by_term]
+        # By term: the example's number and its weight, side by side, so that a list is read at once.
+        self.postings = np.empty((len(where), 2), np.float32)
+        self.postings[:, 0], self.postings[:, 1] = where[by_term], values[by_term]
         self.starts = np.concatenate([[0], np.cumsum(df)])
+        self.n_blocks = -(-n // _BLOCK)
+        self._of_word: dict[str, tuple[int, ...]] = {}
 
     @cached_property
     def frequent(self) -> np.ndarray:
-        """The weights of the most frequent terms, by term and example; made where it is used."""
+        """The weights of the most frequent terms, by example and term; made where it is used."""
         n = min(_FREQUENT, len(self.starts) - 1)
-        matrix, end = np.zeros((n, len(self.ids)), np.float32), self.starts[n]
-        matrix[np.repeat(np.arange(n), np.diff(self.starts[:n + 1])), self.where[:end]] = self.values[:end]
+        matrix, end = np.zeros((self.n_blocks * _BLOCK, n), np.float32), self.starts[n]
+        matrix[self.postings[:end, 0].astype(int), np.repeat(np.arange(n), np.diff(self.starts[:n + 1]))] = self.postings[:end, 1]
         return matrix
 
+    @cached_property
+    def block_maxima(self) -> np.ndarray:
+        """The largest weight of each frequent term in each block, by term and block."""
+        return self.frequent.reshape(self.n_blocks, _BLOCK, -1).max(axis=1).T.copy()
+
     @staticmethod
     def _share(toxic: np.ndarray, votes: np.ndarray) -> float:
         return float((toxic * votes).sum() / votes.sum()) if votes.sum() else 0.0
 
-    def _counts(self, texts: list[str], learn: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How often each text has each known term, as (text, term, count), by text and term."""
         known, found, times, sizes = self._of_word, [], [], []
         for text in texts:
             if len(known) >= _MAX_WORDS:
                 known.clear()
             words = Counter(_WORDS(text.lower()))
-            for word in (w for w in words if w not in known):
-                if learn:
-                    known[word] = tuple(self.terms.setdefault(t, len(self.terms)) for t in word_terms(word))
-                else:
-                    known[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+            new = [w for w in words if w not in known]
+            hashes = [_term_hashes(w) for w in new]
+            flat = np.fromiter(chain.from_iterable(hashes), np.uint64)
+            at = np.minimum(np.searchsorted(self.hashes, flat), len(self.hashes) - 1)
+            numbers = iter(np.where(self.hashes[at] == flat, self.numbers[at], -1).tolist())
+            for word, own in zip(new, hashes):
+                known[word] = tuple(n for n in islice(numbers, len(own)) if n >= 0)
             terms = [known[word] for word in words]
             lengths = np.fromiter(map(len, terms), int, len(terms))
             sizes.append(int(lengths.sum()))
@@ -127,40 +165,48 @@ class NeighbourIndex:
         """The weights of vectors of length 1."""
         weights = (1 + np.log(counts)) * self.term_weights[terms]
         norms = np.sqrt(np.bincount(rows, weights ** 2, n))
-        return weights / np.where(norms > 0, norms, 1).astype(np.float32)[rows]
-
-    def cosines(self, texts: list[str]) -> np.ndarray:
-        """The cosine of each text with each example."""
-        rows, terms, counts = self._counts(texts)
-        weights, n = self._normed(rows, terms, counts, len(texts)), len(self.ids)
-        often = terms < _FREQUENT
-        own = np.zeros((len(texts), len(self.frequent)), np.float32)
-        own[rows[often], terms[often]] = weights[often]
-        rows, terms, weights = rows[~often], terms[~often], weights[~often]
-        sizes = self.starts[terms + 1] - self.starts[terms]
-        at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
-        rest = np.bincount(np.repeat(rows * n, sizes) + self.where[at],
-                           np.repeat(weights, sizes) * self.values[at], len(texts) * n)
-        return own @ self.frequent + rest.reshape(len(texts), n)
+        return (weights / np.where(norms > 0, norms, 1)[rows]).astype(np.float32)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The examples that may be among the ``k`` nearest of a text, in index order, and their cosines."""
+        n, split = self.n_blocks * _BLOCK, np.searchsorted(terms, _FREQUENT)
+        often, own = terms[:split], weights[:split]
+        # Rarer terms have short lists, which are added up for all examples.
+        starts, ends = self.starts[terms[split:]], self.starts[terms[split:] + 1]
+        lists = [self.postings[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        found = np.zeros(n)
+        if lists:
+            where, values = np.concatenate(lists).T
+            found = np.bincount(where.astype(int), values * np.repeat(weights[split:], ends - starts), n)
+        # That alone gives a limit that the k highest cosines all reach.
+        limit = np.partition(found, -min(k, n))[-min(k, n)] - _ROUNDING
+        bounds = own @ self.block_maxima[often]
+        near = np.flatnonzero(found.reshape(-1, _BLOCK) + bounds[:, None] >= limit)
+        near = near[near < len(self.ids)]  # the last block may have empty places
+        return near, found[near] + self.frequent[np.ix_(near, often)] @ own
 
     def scores(self, texts: list[str], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
         """Probability that each text is toxic, and the ids of the examples that say so.
 
-        The k examples of highest cosine vote; equal ones count in index order.
+        The k examples of highest cosine vote; equal ones count in index order, which depends on their texts.
         """
-        if not self.ids:
+        if not len(self.ids):
             return [(0.0, [])] * len(texts)
+        if not len(self.hashes):
+            return [(self.bare_score, [])] * len(texts)
         found = []
         for start in range(0, len(texts), _BATCH):
-            cosines = self.cosines(texts[start:start + _BATCH]).round(5)
-            limits = np.partition(cosines, -min(k, len(self.ids)), axis=1)[:, -min(k, len(self.ids))]
-            for row, limit in zip(cosines, limits):
-                near = np.flatnonzero((row >= limit) & (row > 0))
-                near = near[np.argsort(-row[near], kind="stable")][:k]
-                if len(near):
-                    closeness = 1 / (1.05 - row[near])
-                    found.append((self._share(self.toxic[near], self.votes[near] * closeness),
-                                  [self.ids[n] for n in near[:3]]))
+            batch = texts[start:start + _BATCH]
+            rows, terms, counts = self._counts(batch)
+            weights, edges = self._normed(rows, terms, counts, len(batch)), np.searchsorted(rows, np.arange(len(batch) + 1))
+            for low, high in zip(edges, edges[1:]):
+                near, cosines = self.nearest(terms[low:high], weights[low:high], k)
+                cosines = cosines.round(5)
+                best = np.argsort(-cosines, kind="stable")[:k]
+                best = best[cosines[best] > 0]
+                if len(best):
+                    near, closeness = near[best], 1 / (1.05 - cosines[best])
+                    found.append((self._share(self.toxic[near], self.votes[near] * closeness), self.ids[near[:3]].tolist()))
                 else:
                     found.append((self.bare_score, []))
         return found
@@ -181,9 +227,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     clean, toxic = (known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most)
                     for label, most in enumerate(per_class))
     chosen = clean.unionByName(toxic).distinct()
-    texts = docs.select(named(id_col).alias("id"), F.coalesce(named(text_col), F.lit("")).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").collect()
-    return NeighbourIndex(sorted((r["id"], r["text"], r["label"]) for r in rows), sizes)
+    texts = docs.select(named(id_col).alias("id"), named(text_col).alias("text"))
+    # Workers count the terms, so that no whole text is sent to the driver.
+    counted = F.arrow_udf(count_terms, "struct<terms:binary,counts:binary>")("text").alias("counted")
+    rows = texts.join(F.broadcast(chosen), "id").select("id", "label", counted).select("id", "label", "counted.*")
+    return NeighbourIndex(rows.orderBy("terms", "counts", "label", "id").toArrow(), sizes)
 
 
 def score_toxicity(docs: DataFrame, index: NeighbourIndex, text_col: str = "text") -> DataFrame:
