@@ -91,7 +91,8 @@ def _lists(sets: DataFrame, similarity: float) -> DataFrame:
                 if len(ordered):
                     at = np.minimum(np.searchsorted(ordered, sketch), len(ordered) - 1)
                     rank = np.where(ordered[at] == sketch, ranks[at], -1)
-                needed = np.ceil((similarity if n <= SKETCH else share) * len(sketch) - 1e-9)
+                # Only if the largest similar set fits its sketch too do both sketches hold all that is common.
+                needed = np.ceil((similarity if n <= similarity * SKETCH else share) * len(sketch) - 1e-9)
                 first = np.lexsort((sketch, rank))[:len(sketch) - int(needed) + 1]
                 keys += [key] * len(first)
                 sizes += [n] * len(first)
