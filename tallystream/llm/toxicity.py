@@ -9,6 +9,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -59,6 +60,13 @@ def count_terms(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], ["terms", "counts"])
 
 
+def _numbers(values: pa.BinaryArray, kind: type) -> np.ndarray:
+    """All numbers that an array's bytes hold, one value's after the other's."""
+    edges = np.frombuffer(values.buffers()[1], np.int32)[values.offset:values.offset + len(values) + 1]
+    data = values.buffers()[2]
+    return np.frombuffer(data, np.uint8)[edges[0]:edges[-1]].view(kind) if len(values) and data else np.zeros(0, kind)
+
+
 def _term_hashes(word: str) -> tuple[int, ...]:
     return tuple(xxh3_64_intdigest(term) for term in word_terms(word))
 
@@ -77,18 +85,19 @@ class NeighbourIndex:
     """
 
     def __init__(self, examples: pa.Table, weights: dict[int, float]):
-        """``examples`` has ``id``, ``label``, ``terms`` and ``counts``, the last two as ``count_terms`` gives them."""
+        """``examples`` has ``id``, ``label``, ``key`` (orders equal ones), ``terms`` and ``counts`` as of ``count_terms``."""
         n = len(examples)
         labels = examples["label"].to_numpy()
         per_class = Counter(labels.tolist())
-        hashes = np.frombuffer(b"".join(examples["terms"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(examples["counts"].to_pylist()), np.float32)
-        sizes = np.fromiter((len(t.as_py()) // 8 for t in examples["terms"]), np.int64, n)
-        where = np.repeat(np.arange(n, dtype=np.int32), sizes)
+        # Looked at chunk by chunk and without copies, since the hashes are the largest part.
+        hashes = [_numbers(chunk, np.uint64) for chunk in examples["terms"].chunks]
+        self.hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, hashes)]))
+        terms = np.concatenate([np.zeros(0, np.int32), *(np.searchsorted(self.hashes, h).astype(np.int32) for h in hashes)])
+        counts = np.concatenate([np.zeros(0, np.float32), *(_numbers(chunk, np.float32) for chunk in examples["counts"].chunks)])
+        where = np.repeat(np.arange(n, dtype=np.int32), pc.binary_length(examples["terms"]).to_numpy() // 8)
 
         # Terms are numbered by falling frequency.
-        self.hashes, terms, df = np.unique(hashes, return_inverse=True, return_counts=True)
-        del hashes
+        df = np.bincount(terms, minlength=len(self.hashes))
         order = np.argsort(-df, kind="stable")
         self.numbers = np.empty(len(df), np.int32)
         self.numbers[order] = np.arange(len(df), dtype=np.int32)
@@ -101,7 +110,7 @@ class NeighbourIndex:
         heaviest = np.full(n, -1)
         by_value = np.argsort(values, kind="stable")
         heaviest[where[by_value]] = terms[by_value]
-        together = np.argsort(heaviest, kind="stable")
+        together = np.lexsort((examples["key"].to_numpy(), heaviest))
         place = np.empty(n, np.int32)
         place[together] = np.arange(n, dtype=np.int32)
         where = place[where]
@@ -180,10 +189,11 @@ class NeighbourIndex:
             found = np.bincount(where.astype(int), values * np.repeat(weights[split:], ends - starts), n)
         # That alone gives a limit that the k highest cosines all reach.
         limit = np.partition(found, -min(k, n))[-min(k, n)] - _ROUNDING
-        bounds = own @ self.block_maxima[often]
+        # By einsum, which keeps to one thread; products this small only make several wait for each other.
+        bounds = np.einsum("t,tb->b", own, self.block_maxima[often])
         near = np.flatnonzero(found.reshape(-1, _BLOCK) + bounds[:, None] >= limit)
         near = near[near < len(self.ids)]  # the last block may have empty places
-        return near, found[near] + self.frequent[np.ix_(near, often)] @ own
+        return near, found[near] + np.einsum("et,t->e", self.frequent[np.ix_(near, often)], own)
 
     def scores(self, texts: list[str], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
         """Probability that each text is toxic, and the ids of the examples that say so.
@@ -230,8 +240,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     texts = docs.select(named(id_col).alias("id"), named(text_col).alias("text"))
     # Workers count the terms, so that no whole text is sent to the driver.
     counted = F.arrow_udf(count_terms, "struct<terms:binary,counts:binary>")("text").alias("counted")
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "label", counted).select("id", "label", "counted.*")
-    return NeighbourIndex(rows.orderBy("terms", "counts", "label", "id").toArrow(), sizes)
+    rows = texts.join(F.broadcast(chosen), "id").select("id", "label", F.xxhash64("text").alias("key"), counted)
+    return NeighbourIndex(rows.select("id", "label", "key", "counted.*").toArrow(), sizes)
 
 
 def score_toxicity(docs: DataFrame, index: NeighbourIndex, text_col: str = "text") -> DataFrame:
