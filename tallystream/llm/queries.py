@@ -1,5 +1,4 @@
-"""The operators over a folder that holds ``documents``, ``labels``, ``embeddings``,
-``benchmark`` and ``conversations``.
+"""The operators over a folder that holds ``documents``, ``labels``, ``embeddings`` and ``benchmark``.
 
 Each function takes a session and the folder and returns the result for the whole table.
 Tokenizer files come from the folder that the environment variable TOKENIZER_DIR names.
