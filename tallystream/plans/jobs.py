@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import edit_reports, exams, words
+from tallystream.operators.groups import editor_articles, editor_groups
 from tallystream.operators.passages import copied_passages
 from tallystream.sinks.files import write_counts_csv, write_counts_text
 from tallystream.sources.files import (read_courses_csv, read_exam_results_csv, read_text_lines,
@@ -63,6 +64,14 @@ def article_summary_job(records: DataFrame, output_path: str) -> None:
     edit_reports.article_summary(edit_reports.article_events(records)).write.parquet(output_path)
 
 
+def editor_groups_job(records: DataFrame, output_path: str, shared: int = 3, overlap: int = 30) -> None:
+    """Save the groups of editors of a recorded edit feed who work on the same articles as a Parquet table.
+
+    Editors are linked by ``shared`` common articles that are ``overlap`` percent of all that the two edited.
+    """
+    editor_groups(editor_articles(records), shared, overlap).write.parquet(output_path)
+
+
 def student_transcript_job(spark: SparkSession, results_path: str, courses_path: str,
                            output_path: str, unusable_path: str) -> None:
     """Save every student's transcript, and the result lines that can't be used with the reason."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC so that epoch-aligned windows and
 # printed times agree everywhere, adaptive execution so shuffle sizes and skewed
@@ -64,3 +64,14 @@ def scratch_dir(spark: SparkSession, label: str = "run") -> str:
         root = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to a new scratch folder and go on from there.
+
+    A lost executor then costs a reread, and the size of the files tells Spark whether it
+    may broadcast the table.
+    """
+    path = scratch_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
