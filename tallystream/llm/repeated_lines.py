@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tallystream.llm.frames import cut_lineage, named, packed, unpacked
 
 MIN_SITES = 5
-# A document that consists mostly of shared lines is a copy as a whole.  It stays
-# untouched here and is left to the search for duplicate documents.
-MAX_REMOVED_SHARE = 0.5
 # Sketches of 2^10 registers estimate within 3.3 %; three times that is "near".
 SKETCH_BITS = 10
 _ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -49,21 +46,23 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 
 def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        site_col: str = "source", min_sites: int = MIN_SITES,
-                        max_removed_share: float = MAX_REMOVED_SHARE) -> DataFrame:
-    """Remove from each text the lines that many sites share.
+                        site_col: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+    """Remove from each text the lines that many sites share, however much of it they are.
 
-    Adds ``n_lines`` and ``n_removed``.  Texts that would lose more than
-    ``max_removed_share`` of their characters stay whole, and so do null texts.  Spaces
-    around a line don't matter; blank lines and rows without a site don't count.
+    Copies of one text don't make its lines boilerplate: all rows with an equal text count as
+    one text of one site, the one whose hash is smallest.  So a copied text stays, and is left to
+    the search for duplicate documents.  Spaces around a line don't matter; blank lines and rows
+    without a site don't count.  Adds ``n_lines`` and ``n_removed``.  A null text stays null.
     """
     key = F.xxhash64(named(id_col), named(text_col))
     lines = cut_lineage(
         docs.select(key.alias("doc"), F.when(named(site_col).isNotNull(), F.xxhash64(named(site_col)))
-                    .alias("site"), F.explode(_lines(named(text_col))).alias("text"))
+                    .alias("site"), F.xxhash64(named(text_col)).alias("body"),
+                    F.explode(_lines(named(text_col))).alias("text"))
         .where(_bare(F.col("text")) != "")
-        .select("doc", "site", _line_key(F.col("text")).alias("line")))
-    hits = (lines.join(shared_lines(lines, min_sites), "line")
+        .select("doc", "site", "body", _line_key(F.col("text")).alias("line")))
+    in_texts = cut_lineage(lines.where("site IS NOT NULL").groupBy("line", "body").agg(F.min("site").alias("site")))
+    hits = (lines.join(shared_lines(in_texts, min_sites), "line")
             .groupBy("doc").agg(F.collect_set("line").alias("shared")))
     found = (docs.select(packed(docs).alias("row"), key.alias("doc")).join(hits, "doc", "left")
              .withColumn("lines", _lines(F.col("row").getField(text_col)))
@@ -71,8 +70,7 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                  F.filter("lines", lambda x: ~F.array_contains("shared", _line_key(x)))))
              .withColumn("rest", F.array_join("own", "\n")))
     text = F.col("row").getField(text_col)
-    acts = F.length("rest") >= F.length(text) * (1 - max_removed_share)
     return unpacked(found, "row", docs, {
-        text_col: F.when(acts & F.col("shared").isNotNull(), F.col("rest")).otherwise(text),
+        text_col: F.when(F.col("shared").isNotNull(), F.col("rest")).otherwise(text),
         "n_lines": F.size("lines").cast("long"),
-        "n_removed": F.when(acts, F.size("lines") - F.size("own")).otherwise(0).cast("long")})
+        "n_removed": (F.size("lines") - F.size("own")).cast("long")})
