@@ -166,7 +166,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(2)
-def _encoder(path: str) -> TextEncoder:
+def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(read_ranks(path))
 
 
@@ -194,7 +194,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
     text gives no ids.
     """
     def encode(texts: pa.Array) -> pa.Array:
-        run = _encoder(rank_file).encode
+        run = text_encoder(rank_file).encode
         return pa.array([run(t) if t else b"" for t in texts.to_pylist()], pa.binary())
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "binary")(named(text_col)))

@@ -39,11 +39,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = rows.withColumn("outline", F.xxhash64(F.length("bare"), F.substring("bare", 1, PREFIX_CHARS)))
     repeated = rows.groupBy("outline").count().where("count > 1").select("outline")
     rows, survives = filtered_by(rows, F.col("outline"), repeated, filter_bits)
+    # Rows without a digest get keys of their own, shorter than any digest, so that no task gets them all.
     hashed = cut_lineage(rows.select(
-        "row", "id", "chars", F.when(survives, F.sha2("bare", 256)).alias("digest")))
+        "row", "id", "chars", F.when(survives, F.sha2("bare", 256)).otherwise(F.hex("outline")).alias("digest")))
 
     best = F.min(F.struct((-F.col("chars")).alias("chars"), F.col("id").alias("id")))
-    groups = (hashed.where("digest IS NOT NULL").groupBy("digest")
+    groups = (hashed.where("length(digest) = 64").groupBy("digest")
               .agg(best["id"].alias("keep"), F.count("*").alias("size")).where("size > 1"))
     joined = hashed.join(groups, "digest", "left")
     keep = F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keep"))

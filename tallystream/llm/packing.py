@@ -7,6 +7,7 @@ documents across partitions and are packed again.
 
 from __future__ import annotations
 
+import re
 from array import array
 from functools import lru_cache
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tallystream.llm.byte_bpe import SPLIT, read_ranks
+from tallystream.llm.byte_bpe import SPLIT, read_ranks, text_encoder
 from tallystream.llm.frames import cut_lineage, named
 
 CAPACITY = 2048
@@ -29,6 +30,9 @@ ROUNDS = 3
 # Sequences with more free room than this share may give their documents back.
 OPEN_SHARE = 0.02
 
+# The tokenizer library fails on runs of white space some times longer than this.
+LONGEST_BLANK = 100_000
+
 _PIECES = "array<struct<piece:int,start:bigint,length:bigint,token_ids:binary>>"
 
 
@@ -81,6 +85,13 @@ def _encoding(rank_file: str) -> tiktoken.Encoding:
                              special_tokens={})
 
 
+def _token_ids(text: str, rank_file: str, end_id: int) -> np.ndarray:
+    if len(text) > LONGEST_BLANK and any(m.end() - m.start() > LONGEST_BLANK for m in re.finditer(r"\s+", text)):
+        return np.append(np.frombuffer(text_encoder(rank_file).encode(text), "<u4"), np.uint32(end_id))
+    ids = array("I", [*_encoding(rank_file).encode_ordinary(text), end_id])
+    return np.frombuffer(ids, np.uint32).astype("<u4", copy=False)
+
+
 def tokenize_to_pieces(docs: DataFrame, rank_file: str, text_col: str = "text",
                        capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
     """One row per piece of a document's token ids, closed by ``end_id``.
@@ -91,10 +102,9 @@ def tokenize_to_pieces(docs: DataFrame, rank_file: str, text_col: str = "text",
     empty text is one piece that holds only ``end_id``.
     """
     def cut(texts: pa.Array) -> pa.Array:
-        encode = _encoding(rank_file).encode_ordinary
         rows = []
         for text in texts.to_pylist():
-            ids = np.frombuffer(array("I", [*encode(text or ""), end_id]), np.uint32).astype("<u4", copy=False)
+            ids = _token_ids(text or "", rank_file, end_id)
             first = (len(ids) - 1) % capacity + 1
             edges = [0, *range(first, len(ids) + 1, capacity)]
             rows.append([{"piece": n, "start": a, "length": b - a, "token_ids": ids[a:b].tobytes()}

@@ -29,7 +29,8 @@ _ESCAPED = re.compile(r"\\+[rn]?")
 # Encoded keys begin with a DER sequence (0x30, base64 "M") or with the OpenSSH mark.
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M|b3Bl)[A-Za-z0-9+/_-]{39,}={0,2}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6f70)[0-9A-Fa-f]{62,}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# Without the other two parts the first one matches alone, so that no text is read again from every "eyJ" in it.
+_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]++(\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+)?")
 
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _OPENSSH = b"openssh-key-v1\0"
@@ -142,7 +143,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
             end = stop
     if "eyJ" in text:
         spans += [("signed_token", *m.span()) for m in _TOKEN.finditer(text)
-                  if _is_signed_token(m[0])]
+                  if m[1] and _is_signed_token(m[0])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
