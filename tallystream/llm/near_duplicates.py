@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import cut_lineage, filtered_by, named, packed, unpacked
+from tallystream.llm.frames import batches_of, cut_lineage, filtered_by, named, packed, unpacked
 from tallystream.llm.shingles import Shingler
 
 WORDS, SIMILARITY = 5, 0.8
@@ -31,6 +31,8 @@ LEAST_MARKS = 25
 BLOCK, BUCKETS = 256, 1024
 # Parts that the blocks of one list are dealt out to.
 SHARES = 16
+# Rows that a Python worker gets at a time: of texts or sets, and of pairs of blocks (0.3 MB each).
+TEXT_ROWS, BLOCK_ROWS = 1000, 64
 
 
 def _least_share(similarity: float) -> float:
@@ -204,7 +206,7 @@ def _across(lists: DataFrame, labels: DataFrame, sets: DataFrame, similarity: fl
                                     & (F.col("a.label") != F.col("b.label"))
                                     & _alike("a.", "b.", similarity))
               .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct())
-    direct = _judge(direct, sets, lambda x, y: _estimate(x, y) >= least)
+    direct = cut_lineage(_judge(direct, sets, lambda x, y: _estimate(x, y) >= least))
     placed = placed.where(F.col("members") > BLOCK)
     mixed = (placed.groupBy("value", "label").count().groupBy("value")
              .agg(F.count("*").alias("labels"), F.max(F.struct("count", "label"))["label"].alias("main"))
@@ -246,7 +248,8 @@ def _across(lists: DataFrame, labels: DataFrame, sets: DataFrame, similarity: fl
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([pair[i] for pair in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
 
-    return direct.union(met.select("x", "y").mapInArrow(compare, "a binary, b binary")).distinct()
+    with batches_of(sets.sparkSession, BLOCK_ROWS):
+        return cut_lineage(direct.union(met.select("x", "y").mapInArrow(compare, "a binary, b binary")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -258,6 +261,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies cost nothing extra.  Texts without words are linked with nothing.  Rows that
     repeat an id share its fate if their texts are linked.
     """
+    with batches_of(docs.sparkSession, TEXT_ROWS):
+        return _grouped(docs, id_col, text_col, words, similarity)
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: float) -> DataFrame:
     source = docs.select(packed(docs, (text_col,)).alias("row"), named(id_col).alias("id"),
                          named(text_col).alias("text"),
                          F.xxhash64(named(id_col), named(text_col)).alias("row_hash"))
@@ -271,7 +279,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .distinct())
     links = _confirmed(cut_lineage(_judge(near, sets, lambda x, y: _estimate(x, y) >= least)),
                        source, sets, words, similarity)
-    rest = cut_lineage(_across(lists, components(links), sets, similarity))
+    rest = _across(lists, components(links), sets, similarity)
     if not rest.isEmpty():
         links = links.union(_confirmed(rest, source, sets, words, similarity))
     labels = components(links)
