@@ -160,13 +160,18 @@ def _end_digests(ends: DataFrame) -> DataFrame:
 
 
 def _with_parent_owner(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add ``parent_conv_id``, the owner of the parent node.  Hot parents are few, and are broadcast."""
+    """Add ``parent_conv_id``, the owner of the parent node.  Hot parents are few, and are broadcast.
+
+    A parent that is not among ``nodes`` belongs to one conversation only, so its child does too: the
+    sketch took the child for a shared node, but not the parent.
+    """
     parents = nodes.select((F.col("depth") + 1).alias("depth"), F.col("key1").alias("parent1"), F.col("key2").alias("parent2"),
                            F.col("conv_id").alias("parent_conv_id"), "hot")
     key = ["depth", "parent1", "parent2"]
     known = rows.join(F.broadcast(parents.where("hot").drop("hot")), key, "left")
     rest = known.where("parent_conv_id IS NULL").drop("parent_conv_id").join(parents.where("NOT hot").drop("hot"), key, "left")
-    return known.where("parent_conv_id IS NOT NULL").unionByName(rest)
+    own = F.when(F.col("depth") > 0, F.coalesce("parent_conv_id", "conv_id"))
+    return known.where("parent_conv_id IS NOT NULL").unionByName(rest.withColumn("parent_conv_id", own))
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:

@@ -56,6 +56,20 @@ def test_few_conversations(spark, turns, conversations):
     assert trie(spark, turns, conversations) == plain_trie(turns, conversations or [])
 
 
+def test_trie_is_right_where_the_sketch_errs(spark, monkeypatch):
+    # One counter in each row of the sketch is above one by mistake, so a node amid a tail looks shared.
+    real = ct.mark_shared
+
+    def marked(prefixes):
+        wrong = ct.F.expr("conv_id = 7 AND depth = 3"), ct.F.expr("conv_id = 7 AND depth = 4")
+        return (real(prefixes).withColumn("shared", ct.F.col("shared") | wrong[0])
+                .withColumn("parent_shared", ct.F.col("parent_shared") | wrong[1]))
+
+    monkeypatch.setattr(ct, "mark_shared", marked)
+    turns = [(c, t, "user", "hi" if t == 0 else f"{c} {t}") for c in (5, 7) for t in range(5)]
+    assert trie(spark, turns) == plain_trie(turns, [])
+
+
 def test_ids_are_joined_in_chunks(monkeypatch):
     monkeypatch.setattr(ct, "IDS_IN_CHUNK", 2)
     rows = [{"depth": d, "key1": k, "key2": 0, "conv_id": c} for d, k, c in
