@@ -212,3 +212,34 @@ def test_handlers_get_the_time_and_a_replayed_batch_replaces_its_rows(spark, scr
     for _ in range(2):
         write_partition(rows, f"{scratch}/out", 0)
     assert spark.read.parquet(f"{scratch}/out").count() == 1
+
+
+def test_many_files_are_counted_at_once_as_numbered_batches(spark, scratch):
+    watch, out, ck = (os.path.join(scratch, n) for n in ("watch 1", "out", "ck"))
+    os.makedirs(watch)
+
+    def land(texts, start):
+        for i, text in enumerate(texts, start):
+            path = os.path.join(watch, f"f [{i}].txt")
+            with open(path, "w") as f:
+                f.write(text)
+            os.utime(path, (1_000_000 + i, 1_000_000 + i))
+
+    def run():
+        run_to_end(jobs.directory_word_count_job(spark, watch, out, ck, trigger="availableNow"))
+
+    def counts():
+        return sorted(tuple(r) for r in spark.read.parquet(out).select("batch_id", "word", "count").collect())
+
+    land(["a a b", "", "b", "", "c"], 0)
+    run()
+    assert [name for name in os.listdir(f"{ck}/commits") if name.isdigit()] == ["0"]  # one micro-batch for all
+    expected = [(0, "a", 2), (0, "b", 1), (2, "b", 1), (4, "c", 1)]
+    assert counts() == expected
+    land(["", "d"], 5)
+    run()
+    assert counts() == [*expected, (6, "d", 1)]
+    for name in ("1", ".1.crc"):  # as if the last micro-batch had failed at its end
+        os.remove(os.path.join(ck, "commits", name))
+    run()
+    assert counts() == [*expected, (6, "d", 1)]
