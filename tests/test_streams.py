@@ -11,6 +11,7 @@ from tallystream.sinks.streams import (append_to_parquet, changes_to_table, snap
                                        write_partition)
 from tallystream.sources.streams import read_text_stream
 from tallystream.streaming import jobs
+from tallystream.streaming.batches import FileBatches
 from tallystream.streaming.runs import run_to_end
 
 MESSAGE = "value string, timestamp timestamp"
@@ -243,3 +244,17 @@ def test_many_files_are_counted_at_once_as_numbered_batches(spark, scratch):
         os.remove(os.path.join(ck, "commits", name))
     run()
     assert counts() == [*expected, (6, "d", 1)]
+
+
+def test_a_handler_gets_each_numbered_batch_sorted_and_alone(spark, scratch):
+    watch, seen = os.path.join(scratch, "watch"), []
+    os.makedirs(watch)
+    for i, text in enumerate(["b a a", "", "b"]):
+        path = os.path.join(watch, f"{i}.txt")
+        with open(path, "w") as f:
+            f.write(text)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    run_to_end(jobs.for_each_batch_counts(
+        FileBatches(spark, watch, batches_at_once=2),
+        lambda counts, batch, time: seen.append((batch, [tuple(r) for r in counts.collect()])), trigger="availableNow"))
+    assert seen == [(0, [("a", 2), ("b", 1)]), (1, []), (2, [("b", 1)])]
