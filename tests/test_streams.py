@@ -258,3 +258,16 @@ def test_a_handler_gets_each_numbered_batch_sorted_and_alone(spark, scratch):
         FileBatches(spark, watch, batches_at_once=2),
         lambda counts, batch, time: seen.append((batch, [tuple(r) for r in counts.collect()])), trigger="availableNow"))
     assert seen == [(0, [("a", 2), ("b", 1)]), (1, []), (2, [("b", 1)])]
+
+
+def test_new_files_are_listed_by_few_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for n in range(40):
+        with open(f"{scratch}/in/{n}.txt", "w") as file:
+            file.write("a b\n")
+    query = run_to_end(jobs.write_batch_counts(FileBatches(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck",
+                                               trigger="availableNow"))
+    assert spark.read.parquet(f"{scratch}/out").count() == 80
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
