@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,13 @@ THRESHOLD = 0.7
 # rate of the whole sample, so that rare terms don't pass for telling ones.
 _PRIOR_COUNT = 10
 # The most frequent terms only count for examples that blocks cannot rule out, the others through their postings.
-_FREQUENT = 4096
+_FREQUENT = 2048
 _BATCH = 16
 _BLOCK = 16          # examples in a block
+_FIRST = 32          # examples compared first, if blocks leave many more
+_TEXTS = 256         # texts that are Python strings at a time
 _ROUNDING = 2e-5     # cosines are compared with five digits
-_MAX_WORDS = 400_000
+_MAX_WORDS = 200_000
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
 
@@ -71,6 +74,12 @@ def _term_hashes(word: str) -> tuple[int, ...]:
     return tuple(xxh3_64_intdigest(term) for term in word_terms(word))
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 class NeighbourIndex:
     """Labelled examples as TF-IDF vectors over all their words and word beginnings.
 
@@ -123,19 +132,26 @@ class NeighbourIndex:
         self.bare_score = self._share(self.toxic[alike], self.votes[alike])
 
         by_term = np.argsort(terms, kind="stable")
-        # By term: the example's number and its weight, side by side, so that a list is read at once.
+        # By term: the example's number and its weight, side by side, so that both are read at once.
         self.postings = np.empty((len(where), 2), np.float32)
         self.postings[:, 0], self.postings[:, 1] = where[by_term], values[by_term]
         self.starts = np.concatenate([[0], np.cumsum(df)])
         self.n_blocks = -(-n // _BLOCK)
-        self._of_word: dict[str, tuple[int, ...]] = {}
+        self._forget_words()
+
+    def _forget_words(self) -> None:
+        """The known terms of word ``n`` of ``_words`` are ``_terms[_edges[n]:_edges[n + 1]]``."""
+        self._words: dict[str, int] = {}
+        self._terms, self._edges = array("i"), array("q", [0])
 
     @cached_property
     def frequent(self) -> np.ndarray:
         """The weights of the most frequent terms, by example and term; made where it is used."""
         n = min(_FREQUENT, len(self.starts) - 1)
-        matrix, end = np.zeros((self.n_blocks * _BLOCK, n), np.float32), self.starts[n]
-        matrix[self.postings[:end, 0].astype(int), np.repeat(np.arange(n), np.diff(self.starts[:n + 1]))] = self.postings[:end, 1]
+        matrix = np.zeros((self.n_blocks * _BLOCK, n), np.float32)
+        for term in range(n):  # one by one, since the places of all would take more memory than the matrix
+            where, values = self.postings[self.starts[term]:self.starts[term + 1]].T
+            matrix[where.astype(int), term] = values
         return matrix
 
     @cached_property
@@ -149,26 +165,30 @@ class NeighbourIndex:
 
     def _counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How often each text has each known term, as (text, term, count), by text and term."""
-        known, found, times, sizes = self._of_word, [], [], []
-        for text in texts:
-            if len(known) >= _MAX_WORDS:
-                known.clear()
-            words = Counter(_WORDS(text.lower()))
-            new = [w for w in words if w not in known]
-            hashes = [_term_hashes(w) for w in new]
-            flat = np.fromiter(chain.from_iterable(hashes), np.uint64)
-            at = np.minimum(np.searchsorted(self.hashes, flat), len(self.hashes) - 1)
-            numbers = iter(np.where(self.hashes[at] == flat, self.numbers[at], -1).tolist())
-            for word, own in zip(new, hashes):
-                known[word] = tuple(n for n in islice(numbers, len(own)) if n >= 0)
-            terms = [known[word] for word in words]
-            lengths = np.fromiter(map(len, terms), int, len(terms))
-            sizes.append(int(lengths.sum()))
-            found.append(np.fromiter(chain.from_iterable(terms), np.int64, sizes[-1]))
-            times.append(np.repeat(np.fromiter(words.values(), float, len(words)), lengths))
-        keys = np.repeat(np.arange(len(texts)) << 32, sizes) + np.concatenate(found)
-        keys, places = np.unique(keys, return_inverse=True)
-        return keys >> 32, keys & 0xFFFFFFFF, np.bincount(places, np.concatenate(times), len(keys))
+        if len(self._words) >= _MAX_WORDS:
+            self._forget_words()
+        counts = [Counter(_WORDS(text.lower())) for text in texts]
+        self._learn_words(list(dict.fromkeys(w for words in counts for w in words if w not in self._words)))
+        of_text = np.repeat(np.arange(len(texts)) << 32, [len(words) for words in counts])
+        words = np.fromiter(map(self._words.__getitem__, chain.from_iterable(counts)), np.int64, len(of_text))
+        times = np.fromiter(chain.from_iterable(c.values() for c in counts), float, len(of_text))
+        edges = np.frombuffer(self._edges, np.int64)
+        starts, sizes = edges[words], edges[words + 1] - edges[words]
+        terms = np.frombuffer(self._terms, np.int32)[_ranges(starts, sizes)] if sizes.any() else np.zeros(0, np.int32)
+        keys, places = np.unique(np.repeat(of_text, sizes) + terms, return_inverse=True)
+        times = np.bincount(places, np.repeat(times, sizes), len(keys))
+        return keys >> 32, keys & 0xFFFFFFFF, times
+
+    def _learn_words(self, new: list[str]) -> None:
+        hashes = [_term_hashes(word) for word in new]
+        flat = np.fromiter(chain.from_iterable(hashes), np.uint64)
+        at = np.minimum(np.searchsorted(self.hashes, flat), len(self.hashes) - 1)
+        known = self.hashes[at] == flat
+        of_word = np.repeat(np.arange(len(new)), np.fromiter(map(len, hashes), int))
+        ends = len(self._terms) + np.cumsum(np.bincount(of_word[known], minlength=len(new)))
+        self._words.update(zip(new, range(len(self._words), len(self._words) + len(new))))
+        self._terms.frombytes(self.numbers[at[known]].tobytes())
+        self._edges.frombytes(ends.astype(np.int64).tobytes())
 
     def _normed(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
         """The weights of vectors of length 1."""
@@ -181,19 +201,25 @@ class NeighbourIndex:
         n, split = self.n_blocks * _BLOCK, np.searchsorted(terms, _FREQUENT)
         often, own = terms[:split], weights[:split]
         # Rarer terms have short lists, which are added up for all examples.
-        starts, ends = self.starts[terms[split:]], self.starts[terms[split:] + 1]
-        lists = [self.postings[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        found = np.zeros(n)
-        if lists:
-            where, values = np.concatenate(lists).T
-            found = np.bincount(where.astype(int), values * np.repeat(weights[split:], ends - starts), n)
+        starts = self.starts[terms[split:]]
+        sizes = self.starts[terms[split:] + 1] - starts
+        where, values = self.postings.take(_ranges(starts, sizes), axis=0).T
+        found = np.bincount(where.astype(int), values * np.repeat(weights[split:], sizes), n)
         # That alone gives a limit that the k highest cosines all reach.
         limit = np.partition(found, -min(k, n))[-min(k, n)] - _ROUNDING
         # By einsum, which keeps to one thread; products this small only make several wait for each other.
         bounds = np.einsum("t,tb->b", own, self.block_maxima[often])
-        near = np.flatnonzero(found.reshape(-1, _BLOCK) + bounds[:, None] >= limit)
-        near = near[near < len(self.ids)]  # the last block may have empty places
-        return near, found[near] + np.einsum("et,t->e", self.frequent[np.ix_(near, often)], own)
+        highest = (found.reshape(-1, _BLOCK) + bounds[:, None]).ravel()[:len(self.ids)]  # the last block may have empty places
+        near = np.flatnonzero(highest >= limit)
+
+        def cosines(examples: np.ndarray) -> np.ndarray:
+            return found[examples] + np.einsum("et,t->e", self.frequent[np.ix_(examples, often)], own)
+
+        if len(near) > 2 * _FIRST >= 2 * k:
+            # The most promising ones give a limit that rules out most others.
+            first = near[np.argpartition(-highest[near], _FIRST)[:_FIRST]]
+            near = near[highest[near] >= np.partition(cosines(first), -k)[-k] - _ROUNDING]
+        return near, cosines(near)
 
     def scores(self, texts: list[str], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
         """Probability that each text is toxic, and the ids of the examples that say so.
@@ -254,7 +280,9 @@ def score_toxicity(docs: DataFrame, index: NeighbourIndex, text_col: str = "text
     learned = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(texts: pa.Array) -> pa.Array:
-        found = learned.value.scores([t or "" for t in texts.to_pylist()])
+        found = []
+        for start in range(0, len(texts), _TEXTS):
+            found += learned.value.scores([t or "" for t in texts.slice(start, _TEXTS).to_pylist()])
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in found], pa.float64()),
              pa.array([e for _, e in found], pa.list_(pa.int64()))], ["score", "evidence"])
