@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.operators.windows import (interval_word_counts, sliding_word_counts,
                                            sliding_word_counts_with_zeros)
-from tallystream.sinks.streams import with_trigger
+from tallystream.sinks.streams import parts_in_order, with_trigger, write_partitions
 from tallystream.sources.streams import read_text_stream
 
 WindowHandler = Callable[[DataFrame, datetime], None]
@@ -63,8 +63,11 @@ class WindowLedger:
     def _counts(self, batches: list[str]) -> DataFrame:
         return self.spark.read.schema(COUNTS).parquet(*[f"{self.path}/counts/{b}" for b in batches])
 
+    def slides_path(self, batch_id: int) -> str:
+        return f"{self.path}/slides/{batch_id}"
+
     def slides(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(COUNTS + ", ends long").parquet(f"{self.path}/slides/{batch_id}")
+        return self.spark.read.schema(COUNTS + ", ends long").parquet(self.slides_path(batch_id))
 
     def advance(self, lines: DataFrame, batch_id: int) -> dict:
         """Add a micro-batch's counts, and store the rows of all windows that have ended since the last one."""
@@ -85,8 +88,7 @@ class WindowLedger:
         new = {**entry, "last_counted": counted, "open": {b: end for b, end in opened.items() if end > until}}
         if counted is not None and (handed is None or until > handed):
             due = self._due(opened, entry, until)
-            (due.withColumn("ends", F.unix_micros("window_end")).write.mode("overwrite").partitionBy("ends")
-             .parquet(f"{self.path}/slides/{batch_id}"))
+            write_partitions(due.withColumn("ends", F.unix_micros("window_end")), self.slides_path(batch_id), "ends", replace_all=True)
             new |= {"handed": until, "slides": batch_id}
         self.spark.createDataFrame([(json.dumps(new),)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self.path}/entries/{batch_id}")
@@ -114,10 +116,8 @@ def _hand_over(lines: DataFrame, ledger: WindowLedger, handler: WindowHandler, c
         entry = ledger.entry(batch_id) or ledger.advance(batch.where("value IS NOT NULL"), batch_id)
         if entry["slides"] != batch_id:
             return
-        slides = ledger.slides(batch_id)
-        for (end,) in slides.select("ends").distinct().orderBy("ends").collect():
-            handler(slides.where(F.col("ends") == end).select("word", "count").orderBy("word"),
-                    datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=end))
+        for end, counts in parts_in_order(ledger.spark, ledger.slides_path(batch_id), "word string, count long", "ends", "word"):
+            handler(counts, datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=end))
 
     writer = with_heartbeat(lines).writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint}/stream")
     return with_trigger(writer, trigger).start()

@@ -94,3 +94,12 @@ def test_the_clock_ends_an_interval_without_new_files(spark, scratch, landing):
     finally:
         query.stop()
     assert [rows for _, rows in handed] == [[("a", 1)]]
+
+
+def test_an_interval_reads_only_its_own_rows(spark, scratch, landing):
+    for n in range(3):
+        land(landing, str(n), "a b", 1_700_000_000 // HOUR * HOUR + n * HOUR)
+    read = []
+    run_to_end(slides.timed_folder_counts_job(spark, landing, lambda counts, end: read.append(counts.inputFiles()),
+                                              f"{scratch}/checkpoint", "1 hour", trigger="availableNow"))
+    assert len(read) == 3 and all(len(files) == 1 for files in read)
