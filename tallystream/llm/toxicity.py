@@ -26,7 +26,7 @@ THRESHOLD = 0.7
 # rate of the whole sample, so that rare terms don't pass for telling ones.
 _PRIOR_COUNT = 10
 # The most frequent terms only count for examples that blocks cannot rule out, the others through their postings.
-_FREQUENT = 2048
+_FREQUENT = 4096
 _BATCH = 16
 _BLOCK = 16          # examples in a block
 _FIRST = 32          # examples compared first, if blocks leave many more
