@@ -31,6 +31,7 @@ _BATCH = 16
 _BLOCK = 16          # examples in a block
 _FIRST = 32          # examples compared first, if blocks leave many more
 _TEXTS = 256         # texts that are Python strings at a time
+_PART = 500          # examples whose terms are sorted at a time
 _ROUNDING = 2e-5     # cosines are compared with five digits
 _MAX_WORDS = 200_000
 _WORDS = re.compile(r"[^\W\d_]+").findall
@@ -96,46 +97,54 @@ class NeighbourIndex:
     def __init__(self, examples: pa.Table, weights: dict[int, float]):
         """``examples`` has ``id``, ``label``, ``key`` (orders equal ones), ``terms`` and ``counts`` as of ``count_terms``."""
         n = len(examples)
-        labels = examples["label"].to_numpy()
+        labels, keys = examples["label"].to_numpy(), examples["key"].to_numpy()
         per_class = Counter(labels.tolist())
-        # Looked at chunk by chunk and without copies, since the hashes are the largest part.
-        hashes = [_numbers(chunk, np.uint64) for chunk in examples["terms"].chunks]
-        self.hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, hashes)]))
-        terms = np.concatenate([np.zeros(0, np.int32), *(np.searchsorted(self.hashes, h).astype(np.int32) for h in hashes)])
-        counts = np.concatenate([np.zeros(0, np.float32), *(_numbers(chunk, np.float32) for chunk in examples["counts"].chunks)])
-        where = np.repeat(np.arange(n, dtype=np.int32), pc.binary_length(examples["terms"]).to_numpy() // 8)
+        # Part by part and without copies, since the terms of all examples take much memory.
+        parts = examples.select(["terms", "counts"]).to_batches(_PART)
+        first = np.cumsum([0, *map(len, parts)])
+        hashes = (np.unique(_numbers(part["terms"], np.uint64)) for part in parts)
+        self.hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]))
+        terms = [np.searchsorted(self.hashes, _numbers(part["terms"], np.uint64)).astype(np.int32) for part in parts]
+        where = [np.repeat(np.arange(len(part), dtype=np.int32), pc.binary_length(part["terms"]).to_numpy() // 8) for part in parts]
 
         # Terms are numbered by falling frequency.
-        df = np.bincount(terms, minlength=len(self.hashes))
+        df, with_1 = np.zeros(len(self.hashes), int), np.zeros(len(self.hashes))
+        for start, rows, found in zip(first, where, terms):
+            df += np.bincount(found, minlength=len(df))
+            with_1 += np.bincount(found, (labels[start:] == 1)[rows], len(df))
         order = np.argsort(-df, kind="stable")
         self.numbers = np.empty(len(df), np.int32)
         self.numbers[order] = np.arange(len(df), dtype=np.int32)
-        terms, df = self.numbers[terms], df[order]
-        with_1 = np.bincount(terms, (labels == 1)[where], len(df))
+        df, with_1 = df[order], with_1[order]
         self.term_weights = ((np.log((1 + n) / (1 + df)) + 1)
                              * _contrast(with_1, per_class[1], df - with_1, per_class[0])).astype(np.float32)
-        values = self._normed(where, terms, counts, n)
 
-        heaviest = np.full(n, -1)
-        by_value = np.argsort(values, kind="stable")
-        heaviest[where[by_value]] = terms[by_value]
-        together = np.lexsort((examples["key"].to_numpy(), heaviest))
+        heaviest, known, values = np.full(n, -1), np.zeros(n, bool), []
+        for i, (start, part, rows) in enumerate(zip(first, parts, where)):
+            terms[i] = self.numbers[terms[i]]
+            values.append(self._normed(rows, terms[i], _numbers(part["counts"], np.float32), len(part)))
+            by_value = np.argsort(values[i], kind="stable")
+            heaviest[start + rows[by_value]] = terms[i][by_value]
+            known[start + rows[values[i] > 0]] = True
+        together = np.lexsort((keys, heaviest))
         place = np.empty(n, np.int32)
         place[together] = np.arange(n, dtype=np.int32)
-        where = place[where]
         self.ids = examples["id"].to_numpy()[together]
         self.toxic = (labels == 1)[together].astype(float)
         self.votes = np.array([weights[y] / per_class[y] for y in labels[together].tolist()])
-        known = np.bincount(where, values, n) > 0
         # Without a known word a text is like the examples that have none, or like any example.
-        alike = ~known if not known.all() else known
+        alike = (~known if not known.all() else known)[together]
         self.bare_score = self._share(self.toxic[alike], self.votes[alike])
 
-        by_term = np.argsort(terms, kind="stable")
         # By term: the example's number and its weight, side by side, so that both are read at once.
-        self.postings = np.empty((len(where), 2), np.float32)
-        self.postings[:, 0], self.postings[:, 1] = where[by_term], values[by_term]
         self.starts = np.concatenate([[0], np.cumsum(df)])
+        self.postings, free = np.empty((self.starts[-1], 2), np.float32), self.starts[:-1].copy()
+        for start, rows, found, weight in zip(first, where, terms, values):
+            by_term = np.argsort(found, kind="stable")
+            own, sizes = np.unique(found, return_counts=True)
+            at = _ranges(free[own], sizes)
+            self.postings[at, 0], self.postings[at, 1] = place[start + rows[by_term]], weight[by_term]
+            free[own] += sizes
         self.n_blocks = -(-n // _BLOCK)
         self._forget_words()
 
