@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystream.operators import edit_reports, exams, words
 from tallystream.operators.groups import editor_articles, editor_groups
 from tallystream.operators.passages import copied_passages
+from tallystream.session import in_small_parts
 from tallystream.sinks.files import write_counts_csv, write_counts_text
 from tallystream.sources.files import (read_courses_csv, read_exam_results_csv, read_text_lines,
                                        read_whole_files)
@@ -78,7 +79,8 @@ def student_transcript_job(spark: SparkSession, results_path: str, courses_path:
     lines = exams.judge_result_lines(read_exam_results_csv(spark, results_path),
                                      courses := read_courses_csv(spark, courses_path))
     lines.where("reason IS NOT NULL").write.parquet(unusable_path)
-    exams.student_transcripts(lines.where("reason IS NULL"), courses).write.parquet(output_path)
+    with in_small_parts(spark):
+        exams.student_transcripts(lines.where("reason IS NULL"), courses).write.parquet(output_path)
 
 
 def file_keywords_job(spark: SparkSession, input_path: str, stop_words: DataFrame, output_path: str,

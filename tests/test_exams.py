@@ -2,8 +2,10 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from tallystream import session
 from tallystream.operators import exams
 from tallystream.plans import exams as exam_plans
+from tallystream.plans import jobs
 from row_compare import duckdb_rows
 
 RESULTS = "student_id bigint, student_name string, course_id bigint, exam_date string, exam_points int"
@@ -116,3 +118,19 @@ def test_course_pass_rates_match_sql_statement(spark, tables_dir):
     got = sorted(map(tuple, exam_plans.course_pass_rates(spark, tables_dir).collect()), key=repr)
     want = sorted((r[0], r[1], r[2], r[3], r[4], r[5]) for r in duckdb_rows(tables_dir, exam_plans.COURSE_PASS_RATES_SQL))
     assert [(g[0], g[1], g[2], g[3], g[4]) for g in got] == [(w[0], w[1], w[2], w[3], w[4]) for w in sorted(want, key=repr)]
+
+
+def test_transcripts_of_more_results_take_more_tasks(spark, scratch, monkeypatch):
+    for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        monkeypatch.setitem(session.SMALL_PARTS, f"spark.sql.adaptive.{name}", "32k")
+    # Made up for the test: 100,000 students with one exam each.
+    (spark.range(100_000).selectExpr("id AS student", "'Ann' AS name", "10 AS course", "'5/6/2016' AS day", "id % 100 AS points")
+     .write.csv(f"{scratch}/results", header=True))
+    spark.createDataFrame([(10, "Law", 100, 40)], COURSES).write.csv(f"{scratch}/courses", header=True)
+    names = list(session.SMALL_PARTS)
+    before = [spark.conf.get(name, None) for name in names]
+    jobs.student_transcript_job(spark, f"{scratch}/results", f"{scratch}/courses", f"{scratch}/out", f"{scratch}/unusable")
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() == 100_000
+    assert len(out.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [spark.conf.get(name, None) for name in names] == before
