@@ -271,3 +271,33 @@ def test_new_files_are_listed_by_few_tasks(spark, scratch):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
     assert 0 < max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for n in range(60):
+        with open(f"{scratch}/in/{n:02}.txt", "w") as file:
+            file.write("a b\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        query = run_to_end(jobs.write_batch_counts(FileBatches(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck",
+                                                   trigger="availableNow"))
+        saved = spark.read.parquet(f"{scratch}/out")
+        assert saved.count() == 120 and saved.rdd.getNumPartitions() < 15
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_a_session_keeps_its_own_cost_of_opening_a_file(spark, scratch):
+    name = "spark.sql.files.openCostInBytes"
+    os.makedirs(f"{scratch}/in")
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "1m")
+    try:
+        run_to_end(jobs.write_batch_counts(FileBatches(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", trigger="availableNow"))
+        assert spark.conf.get(name) == "1m"
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
