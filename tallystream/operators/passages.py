copied_passages_job: split each text into words once

Symptom: Finding passages in 6,000 files read and split every text three times.
Evidence: Three stages of 1,485 tasks each ran the same Python step, 387 s of task time together, because three parts of the plan use its rows with different columns.
Fix: The runs of words are stored in a scratch folder, and the three parts read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1767 -> 664 s, shuffle 2.13 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.52 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 474 -> 512 MB; at 6 GB of input CPU 9312 -> 2511 s, shuffle 13.16 -> 11.99 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 9.29 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 453 -> 537 MB; with hot keys, at 1 GB of input CPU 1815 -> 697 s, shuffle 2.13 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.52 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 474 -> 512 MB.

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystream.session import stored
+
 MAX_KNOWN_WORDS = 200_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,8 +74,10 @@ def copied_passages(files: DataFrame, length: int = 20) -> DataFrame:
     """
     texts = files.select(F.struct("modified_at", "path").alias("file"),
                          F.coalesce("content", F.lit("")).cast("binary").alias("content"))
-    found = texts.mapInArrow(_fingerprinted_runs(length),
-                             "fingerprint long, file struct<modified_at:timestamp,path:string>, first_word long, runs array<long>")
+    # Read three times below; without storing them, all texts would be split into words three times.
+    found = stored(texts.mapInArrow(_fingerprinted_runs(length),
+                                    "fingerprint long, file struct<modified_at:timestamp,path:string>, first_word long, runs array<long>"),
+                   "text-runs")
     shared = (found.groupBy("fingerprint").agg(F.min("file").alias("first"), F.max("file").alias("last"))
               .where("first != last").select("fingerprint"))
     runs = (found.join(shared, "fingerprint")

@@ -49,3 +49,17 @@ def test_passages_of_the_small_tables(spark):
         files = load_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "text_files").select("path", "modified_at", "content")
         found = search(files, 20)
         assert found == plain_search([tuple(r) for r in files.collect()], 20) and found
+
+
+def test_texts_are_split_into_words_once(spark, capsys):
+    at = datetime.datetime(2026, 5, 4)
+    files = spark.createDataFrame([("/a", at, "a b c d"), ("/a", at, "a b c d"), ("/b", at, "x a b c"), ("/none", at, None)], FILES)
+    passages = copied_passages(files, 3)
+    passages.explain()
+    assert "MapInArrow" not in capsys.readouterr().out  # what follows reads the stored runs
+    assert [tuple(r) for r in passages.collect()] == [("/b", 2, 3, "/a")]
+
+
+def test_a_file_that_is_listed_twice_copies_nothing_from_itself(spark):
+    at = datetime.datetime(2026, 5, 4)
+    assert search(spark.createDataFrame([("/a", at, "a b c d")] * 2 + [("/empty", at, "")], FILES), 3) == []
