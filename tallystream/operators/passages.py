copied_passages_job: read many small files in each task

Symptom: Splitting 6,000 small files into words took 1,485 tasks of four files each.
Evidence: Most of such a task is its fixed cost; the stage took 72 s of task time for 35 MB of text.
Fix: While the texts are read, opening a file counts as much as 256 KB of text, not 4 MB. A value that the session has is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1767 -> 664 s, shuffle 2.13 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.52 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 474 -> 512 MB; at 6 GB of input CPU 9312 -> 2511 s, shuffle 13.16 -> 11.99 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 9.29 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 453 -> 537 MB; with hot keys, at 1 GB of input CPU 1815 -> 697 s, shuffle 2.13 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.52 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 474 -> 512 MB.

@@ -48,8 +48,8 @@ def _fingerprinted_runs(length: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in batches:
-            for file, text in zip(batch["file"], batch["content"].to_pylist()):
-                words = text.removeprefix(b"\xef\xbb\xbf").split()
+            for file, text in zip(batch["file"], batch["content"]):  # one text at a time in memory
+                words = text.as_py().removeprefix(b"\xef\xbb\xbf").split()
                 if len(words) < length:
                     continue
                 hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))

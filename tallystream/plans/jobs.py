@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystream.operators import edit_reports, exams, words
 from tallystream.operators.groups import editor_articles, editor_groups
 from tallystream.operators.passages import copied_passages
-from tallystream.session import in_small_parts
+from tallystream.session import in_small_parts, many_files_by_task
 from tallystream.sinks.files import write_counts_csv, write_counts_text
 from tallystream.sources.files import (read_courses_csv, read_exam_results_csv, read_text_lines,
                                        read_whole_files)
@@ -91,4 +91,6 @@ def file_keywords_job(spark: SparkSession, input_path: str, stop_words: DataFram
 
 def copied_passages_job(spark: SparkSession, input_path: str, output_path: str, length: int = 20) -> None:
     """Save the passages of ``length`` words or more that files under ``input_path`` share with an earlier file."""
-    copied_passages(read_whole_files(spark, input_path), length).write.parquet(output_path)
+    with many_files_by_task(spark):  # the texts are read here; what follows sorts more rows and keeps its smaller tasks
+        passages = copied_passages(read_whole_files(spark, input_path), length)
+    passages.write.parquet(output_path)

@@ -30,6 +30,10 @@ SMALL_PARTS = {
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
 }
 
+OPEN_COST = "spark.sql.files.openCostInBytes"
+# To open a small file costs about as much as to split this much text into words.
+SMALL_FILE_OPEN_COST = "256k"
+
 
 def build_session(app_name: str = "tallystream", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -63,6 +67,22 @@ def in_small_parts(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def many_files_by_task(spark: SparkSession) -> Iterator[None]:
+    """Let a task read many small files, for actions that run inside, where Spark would start one for every few.
+
+    A value that the session has is kept.
+    """
+    own = spark.conf.get(OPEN_COST, None)
+    if own is None:
+        spark.conf.set(OPEN_COST, SMALL_FILE_OPEN_COST)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(OPEN_COST)
+
+
 def _checkpoint_root(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     root = sc.getCheckpointDir()

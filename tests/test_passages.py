@@ -7,6 +7,8 @@ import random
 import pytest
 
 from tallystream.operators.passages import copied_passages
+from tallystream.plans.jobs import copied_passages_job
+from tallystream.session import OPEN_COST
 from tallystream.sources.tables import load_table
 
 FILES = "path string, modified_at timestamp, content string"
@@ -63,3 +65,25 @@ def test_texts_are_split_into_words_once(spark, capsys):
 def test_a_file_that_is_listed_twice_copies_nothing_from_itself(spark):
     at = datetime.datetime(2026, 5, 4)
     assert search(spark.createDataFrame([("/a", at, "a b c d")] * 2 + [("/empty", at, "")], FILES), 3) == []
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for n in range(60):
+        with open(f"{scratch}/in/{n:02}.txt", "w") as file:
+            file.write(f"{n} a b c")
+    before = {name: spark.conf.get(name, None) for name in (OPEN_COST, "spark.sql.files.maxPartitionBytes")}
+    spark.conf.unset(OPEN_COST)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    spark.sparkContext.setJobGroup(scratch, "passages")
+    try:
+        copied_passages_job(spark, f"{scratch}/in", f"{scratch}/out", 3)
+        assert spark.conf.get(OPEN_COST, None) is None
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert spark.read.parquet(f"{scratch}/out").count() == 59
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < 15
